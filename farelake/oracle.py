@@ -1,0 +1,9 @@
+"""DuckDB SQL that states independently what some jobs return.
+
+Each entry reads the tables of a folder as views under their own names and gives the
+rows a job must return. The tests compare the Spark jobs with these statements.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
