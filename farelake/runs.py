@@ -13,11 +13,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake import schemas
 from farelake.functions.columns import slot_from_labels
-from farelake.operators import cleanse, dimensions, staging
-from farelake.plans import cleanse_job, star
+from farelake.operators import (
+    cleanse,
+    dimensions,
+    graph,
+    legs,
+    models,
+    offers,
+    prices,
+    quality,
+    staging,
+)
+from farelake.plans import cleanse_job, maintenance, star
 from farelake.session import work_folder
+from farelake.sources import payloads
 from farelake.sources.tables import read_table
+from farelake.streaming import ingest
 
 RUN_TS = datetime(2025, 9, 1, 8, 30)
 SECOND_RUN_TS = datetime(2025, 9, 1, 9, 0)
@@ -187,3 +200,248 @@ def report_direct_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_lowest_co2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.star_report(_star(spark, tables_dir, OFFERS_AND_LEGS), "report_lowest_co2")
+
+
+# Offer, leg and price analysis of the cleansed tables.
+
+def cheapest_offer_per_route_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return offers.cheapest_offer_per_route_day(_table(spark, tables_dir, "flights"))
+
+
+def pareto_offers_per_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return offers.pareto_offers_per_search(_table(spark, tables_dir, "flights"))
+
+
+def airline_route_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return offers.airline_route_share(_table(spark, tables_dir, "flights"))
+
+
+def carbon_by_route_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return offers.carbon_by_route_airline(_table(spark, tables_dir, "flights"))
+
+
+def fare_outliers_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return offers.fare_outliers_by_route(_table(spark, tables_dir, "flights"))
+
+
+def connection_time_penalty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return offers.connection_time_penalty(_table(spark, tables_dir, "flights"))
+
+
+def route_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return offers.route_price_quantiles(_table(spark, tables_dir, "flights"))
+
+
+def layover_airport_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return legs.layover_airport_stats(_table(spark, tables_dir, "layovers"))
+
+
+def delay_rate_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return legs.delay_rate_by_airline(_table(spark, tables_dir, "flights"))
+
+
+def legroom_by_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return legs.legroom_by_aircraft(_table(spark, tables_dir, "flights"))
+
+
+def amenity_counts_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return legs.amenity_counts_by_airline(_table(spark, tables_dir, "flights"))
+
+
+def airport_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return legs.airport_name_history(
+        _table(spark, tables_dir, "flights"), _table(spark, tables_dir, "layovers"),
+        _table(spark, tables_dir, "search_metadata"),
+    )
+
+
+def canonical_itinerary_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return legs.canonical_itinerary_offers(_table(spark, tables_dir, "flights"))
+
+
+def distinct_flights_per_day_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return legs.distinct_flights_per_day(_table(spark, tables_dir, "flights"))
+
+
+def top_flight_numbers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return legs.top_flight_numbers(_table(spark, tables_dir, "flights"))
+
+
+def search_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.search_price_summary(_table(spark, tables_dir, "price_history"))
+
+
+def price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.price_change_events(_table(spark, tables_dir, "price_history"))
+
+
+def daily_price_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.daily_price_by_route(
+        _table(spark, tables_dir, "price_history"), _table(spark, tables_dir, "search_parameters")
+    )
+
+
+def booking_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.booking_curve(
+        _table(spark, tables_dir, "flights"), _table(spark, tables_dir, "search_parameters"),
+        _table(spark, tables_dir, "search_metadata"),
+    )
+
+
+# Network analysis.
+
+def route_network_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.reachability(_table(spark, tables_dir, "flights"), "CDG")
+
+
+def shortest_flying_time_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.shortest_flying_time(_table(spark, tables_dir, "flights"), "CDG")
+
+
+def airport_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.airport_rank(_table(spark, tables_dir, "flights"))
+
+
+# Data quality.
+
+def quarantine_bad_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split legs into a clean table and a quarantine folder; count rows per reason."""
+    out = work_folder(spark, "legs-quality")
+    tagged = quality.leg_reasons(_table(spark, tables_dir, "flights"))
+    tagged.where(F.size("reasons") == 0).drop("reasons").write.parquet(f"{out}/clean")
+    tagged.where(F.size("reasons") > 0).write.parquet(f"{out}/quarantine")
+    written = spark.read.parquet(f"{out}/clean").withColumn(
+        "reasons", F.array().cast("array<string>")
+    ).unionByName(spark.read.parquet(f"{out}/quarantine"))
+    return quality.reason_counts(written)
+
+
+def check_itinerary_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flag inconsistent offers and write them to a quarantine folder."""
+    out = work_folder(spark, "itinerary-quality")
+    flagged = quality.itinerary_integrity(
+        _table(spark, tables_dir, "flights"), _table(spark, tables_dir, "layovers")
+    )
+    flagged.write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def currency_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.currency_audit(
+        _table(spark, tables_dir, "search_parameters"), _table(spark, tables_dir, "flights")
+    )
+
+
+def duplicate_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parts = [quality.duplicate_rows(n, _table(spark, tables_dir, n)) for n in schemas.CLEANSED_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def collection_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.collection_gaps(_responses(spark, tables_dir))
+
+
+def dedupe_landed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the earliest landing of each search (written out) and report the landings."""
+    return maintenance.dedupe_landed(spark, _responses(spark, tables_dir), work_folder(spark, "landed"))
+
+
+def compact_cleansed_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return maintenance.compact_partitions(
+        spark, _table(spark, tables_dir, "flights"), work_folder(spark, "flights-compacted")
+    )
+
+
+# Raw payloads and landing.
+
+def validate_raw_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate payloads, write the rejected ones to a quarantine folder, return every verdict."""
+    out = work_folder(spark, "payloads")
+    validated = payloads.validate(_table(spark, tables_dir, "raw_payloads"))
+    payloads.write_quarantine(validated, f"{out}/quarantine")
+    return validated.select("payload_id", "object_key", "accepted", "reason")
+
+
+def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    validated = payloads.validate(_table(spark, tables_dir, "raw_payloads"))
+    return validated.where(F.col("accepted")).drop("accepted", "reason")
+
+
+def parse_search_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.parse_summary(payloads.parse(_accepted(spark, tables_dir)))
+
+
+def land_raw_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_folder(spark, "raw")
+    payloads.land(payloads.parse(_accepted(spark, tables_dir)), out)
+    landed = payloads.read_landed(spark, out)
+    return landed.select(
+        "departure", "arrival", "date", "time", F.col("search_metadata.id").alias("search_id")
+    )
+
+
+# Models.
+
+def price_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    predictions, _ = models.price_forecast(
+        _table(spark, tables_dir, "flights"), _table(spark, tables_dir, "search_parameters"),
+        _table(spark, tables_dir, "search_metadata"), work_folder(spark, "price-model"),
+    )
+    return predictions
+
+
+def best_list_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scores, _ = models.best_list_classifier(
+        _table(spark, tables_dir, "flights"), work_folder(spark, "best-list-model")
+    )
+    return scores
+
+
+def itinerary_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.itinerary_segments(
+        _table(spark, tables_dir, "flights"), model_path=work_folder(spark, "segments-model")
+    )
+
+
+# Streams, run until the available input is consumed.
+
+def ingest_payload_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_folder(spark, "ingest")
+    ingest.ingest_payload_stream(
+        spark, tables_dir, f"{out}/tables", f"{out}/checkpoint", file_glob="raw_payloads.parquet"
+    )
+    return ingest.ingest_counts(spark, f"{out}/tables")
+
+
+def stream_fare_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_folder(spark, "alerts")
+    ingest.fare_drop_alerts(
+        spark, tables_dir, f"{out}/data", f"{out}/checkpoint", file_glob="price_history.parquet"
+    )
+    return ingest.current_alerts(spark, f"{out}/data")
+
+
+def stream_route_price_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows the stream emitted, then the windows still open when the input ended."""
+    out = work_folder(spark, "windows")
+    ingest.route_price_windows(
+        spark, tables_dir, f"{out}/data", f"{out}/checkpoint", file_glob="search_responses.parquet"
+    )
+    emitted = spark.read.schema(
+        "arrival string, window_start timestamp_ntz, n_searches bigint, min_price bigint"
+    ).parquet(f"{out}/data/windows")
+    still_open = ingest.route_windows(ingest.window_rows(_responses(spark, tables_dir))).join(
+        emitted, ["arrival", "window_start"], "left_anti"
+    )
+    return emitted.unionByName(still_open)
+
+
+def stream_late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_folder(spark, "late")
+    ingest.late_landings(
+        spark, tables_dir, f"{out}/data", f"{out}/checkpoint", file_glob="search_responses.parquet"
+    )
+    return spark.read.schema(ingest.LATE_SCHEMA).parquet(f"{out}/data/result")
