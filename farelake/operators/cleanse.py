@@ -215,3 +215,102 @@ def cleansed_tables(responses: DataFrame, run_ts: datetime = DEFAULT_RUN_TS) ->
         "flights": label(flight_legs(labelled, run_ts, carry)),
         "layovers": label(layovers(labelled, carry)),
     }
+
+
+# Reference statements (DuckDB) of what the builders return, over the landed responses.
+SEARCH_METADATA_SQL = """
+SELECT DISTINCT search_metadata.id AS search_id, search_metadata.status AS status,
+  search_metadata.json_endpoint AS json_endpoint, search_metadata.created_at AS created_at,
+  search_metadata.processed_at AS processed_at,
+  search_metadata.google_flights_url AS google_flights_url,
+  search_metadata.raw_html_file AS raw_html_file,
+  search_metadata.prettify_html_file AS prettify_html_file,
+  search_metadata.total_time_taken AS total_time_taken
+FROM search_responses
+"""
+
+SEARCH_PARAMETERS_SQL = """
+SELECT DISTINCT search_metadata.id AS search_id, search_parameters.engine AS engine,
+  search_parameters.hl AS hl, search_parameters.gl AS gl,
+  search_parameters.departure_id AS departure_id, search_parameters.arrival_id AS arrival_id,
+  search_parameters.outbound_date AS outbound_date, search_parameters.return_date AS return_date,
+  search_parameters.currency AS currency
+FROM search_responses
+"""
+
+PRICE_HISTORY_SQL = """
+WITH pairs AS (
+  SELECT search_metadata.id AS search_id, unnest(price_insights.price_history) AS pair
+  FROM search_responses
+)
+SELECT search_id, pair[1] AS "timestamp",
+  CASE WHEN len(pair) >= 2 THEN pair[2] END AS price,
+  strftime(make_timestamp(pair[1] * 1000000), '%Y-%m-%d %H:%M:%S') AS date_time
+FROM pairs
+"""
+
+_ITINERARIES_SQL = """
+its AS (
+  SELECT search_metadata.id AS search_id, 'best' AS flight_type, unnest(best_flights) AS it
+  FROM search_responses
+  UNION ALL
+  SELECT search_metadata.id, 'other', unnest(other_flights) FROM search_responses
+)
+"""
+
+FLIGHT_LEGS_SQL = (
+    "WITH "
+    + _ITINERARIES_SQL
+    + """,
+legs AS (
+  SELECT search_id, flight_type, it,
+    unnest(generate_series(0, coalesce(len(it.flights), 0) - 1)) AS leg_number
+  FROM its
+),
+flat AS (
+  SELECT search_id, flight_type, it, leg_number, it.flights[leg_number + 1] AS leg FROM legs
+)
+SELECT search_id, it.departure_token AS departure_token, CAST(leg_number AS INTEGER) AS leg_number,
+  leg.departure_airport.name AS departure_airport_name,
+  leg.departure_airport.id AS departure_airport_id,
+  leg.arrival_airport.name AS arrival_airport_name, leg.arrival_airport.id AS arrival_airport_id,
+  leg.duration AS flight_duration, leg.airplane AS airplane_type, leg.airline AS airline,
+  leg.airline_logo AS airline_logo, leg.travel_class AS travel_class,
+  leg.flight_number AS flight_number, leg.legroom AS legroom, leg.extensions AS extensions,
+  leg.often_delayed_by_over_30_min AS often_delayed,
+  it.total_duration AS total_itinerary_duration, it.price AS itinerary_price,
+  it.carbon_emissions.this_flight AS carbon_emissions,
+  it.carbon_emissions.typical_for_this_route AS typical_carbon_emissions,
+  it.carbon_emissions.difference_percent AS carbon_difference_percent,
+  flight_type, it.type AS trip_type,
+  CASE WHEN regexp_full_match(leg.departure_airport.time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}')
+       THEN try_strptime(leg.departure_airport.time, '%Y-%m-%d %H:%M') END AS departure_datetime,
+  CASE WHEN regexp_full_match(leg.arrival_airport.time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}')
+       THEN try_strptime(leg.arrival_airport.time, '%Y-%m-%d %H:%M') END AS arrival_datetime,
+  TRY_CAST(it.price AS DECIMAL(10, 2)) AS price_euros,
+  TIMESTAMP '2025-09-01 08:30:00' AS search_timestamp,
+  CAST(year(departure_datetime) AS INTEGER) AS year,
+  CAST(month(departure_datetime) AS INTEGER) AS month
+FROM flat
+"""
+)
+
+LAYOVERS_SQL = (
+    "WITH "
+    + _ITINERARIES_SQL
+    + """,
+lays AS (
+  SELECT search_id, flight_type, it,
+    unnest(generate_series(0, coalesce(len(it.layovers), 0) - 1)) AS layover_number
+  FROM its
+)
+SELECT search_id, it.departure_token AS departure_token,
+  CAST(layover_number AS INTEGER) AS layover_number,
+  it.layovers[layover_number + 1].duration AS layover_duration,
+  it.layovers[layover_number + 1].name AS layover_airport_name,
+  it.layovers[layover_number + 1].id AS layover_airport_id,
+  coalesce(it.layovers[layover_number + 1].overnight, false) AS is_overnight,
+  flight_type
+FROM lays
+"""
+)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +94,9 @@ def build_star(
     the previous ones and facts are loaded only for offers whose (search_id,
     departure_token) is new (NULL tokens compared as equal), so a replayed batch adds nothing.
     """
-    batch = staged_batch(cleansed)
+    # The staged batch feeds every dimension and fact; it is deterministic, so a lost
+    # cached block is simply recomputed.
+    batch = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in staged_batch(cleansed).items()}
     dims = build_dimensions(spark, batch, run_ts, previous)
     prev = previous or {}
     itineraries = batch["itineraries"]
@@ -125,6 +128,8 @@ def build_star(
     for name in facts_wanted:
         new = loaders[name]()
         out[name] = prev[name].unionByName(new) if name in prev else new
+    for staged in batch.values():
+        staged.unpersist()
     return out
 
 
