@@ -82,6 +82,9 @@ def ingest_batch(out: str) -> Callable[[DataFrame, int], None]:
             accepted = payloads.parse(validated.where(F.col("accepted")))
             run_ts = batch.agg(F.max("received_ts")).first()[0] or datetime(1970, 1, 1)
             tables = cleanse.cleansed_tables(accepted, run_ts)
+            spark = batch.sparkSession
+            for name in ("search_metadata", "search_parameters"):
+                tables[name] = _not_seen_before(spark, tables[name], f"{out}/{name}", name, batch_id)
             for name in schemas.CLEANSED_TABLES:
                 (
                     tables[name].write.mode("overwrite")
@@ -95,6 +98,33 @@ def ingest_batch(out: str) -> Callable[[DataFrame, int], None]:
     return handle
 
 
+def _not_seen_before(
+    spark: SparkSession, rows: DataFrame, path: str, name: str, batch_id: int
+) -> DataFrame:
+    """Rows whose content (labels aside) no earlier micro-batch has written.
+
+    Metadata and parameters are distinct records, so a payload delivered again in a later
+    micro-batch must not add them twice.
+    """
+    try:
+        earlier = spark.read.schema(
+            T.StructType(table_schema(name).fields + [T.StructField("batch_id", T.LongType())])
+        ).parquet(path)
+        earlier.limit(1).count()
+    except Exception:
+        # Nothing written yet: every row is new.
+        return rows
+    content = [c for c, _ in schemas.CLEANSED[name]]
+    seen = earlier.where(F.col("batch_id") < batch_id).select(
+        *[F.col(c).alias(f"_seen_{c}") for c in content]
+    )
+    cond = None
+    for c in content:
+        term = rows[c].eqNullSafe(seen[f"_seen_{c}"])
+        cond = term if cond is None else cond & term
+    return rows.join(seen, cond, "left_anti")
+
+
 def ingest_payload_stream(
     spark: SparkSession, source: str, out: str, checkpoint: str, file_glob: str | None = None,
     max_files: int | None = 1, max_batches: int | None = None,
