@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
+from conftest import data_dir
 from farelake import runs
 from farelake.operators import cleanse
 
@@ -17,6 +18,8 @@ CASES = {
 }
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
-    assert_same(getattr(runs, name)(spark, sf001), CASES[name], sf001)
+def test_matches_reference_sql(spark, scale, name):
+    folder = data_dir(scale)
+    assert_same(getattr(runs, name)(spark, folder), CASES[name], folder)
