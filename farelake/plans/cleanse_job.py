@@ -137,17 +137,25 @@ def due_responses(
 
 def backfill(
     spark: SparkSession, responses: DataFrame, out: str, slot_from: datetime, slot_to: datetime,
-    run_ts: datetime,
+    run_ts: datetime, earlier_metadata: DataFrame | None = None,
 ) -> DataFrame:
-    """Cleanse the due responses of a slot range into ``out``; returns rows added per table."""
-    meta_path = f"{out.rstrip('/')}/search_metadata"
+    """Cleanse the due responses of a slot range into ``out``; returns rows added per table.
+
+    Searches count as cleansed when they appear in ``earlier_metadata`` (metadata written
+    by other runs) or in the metadata already under ``out`` (an earlier attempt of this
+    backfill, whose metadata is written last).
+    """
+    done = spark.createDataFrame([], "search_id string")
+    if earlier_metadata is not None:
+        done = done.unionByName(earlier_metadata.select("search_id"))
     try:
-        cleansed_meta = read_path(spark, meta_path, "search_metadata")
-        cleansed_meta.limit(1).count()
+        mine = read_path(spark, f"{out.rstrip('/')}/search_metadata", "search_metadata")
+        mine.limit(1).count()
+        done = done.unionByName(mine.select("search_id"))
     except Exception:
         # Nothing has been cleansed into this folder yet.
-        cleansed_meta = spark.createDataFrame([], "search_id string")
-    due = due_responses(responses, cleansed_meta, slot_from, slot_to)
+        pass
+    due = due_responses(responses, done, slot_from, slot_to)
     rows = write_cleansed(
         cleanse.cleansed_tables(due, run_ts), out, replace_run=True, order=METADATA_LAST
     )
@@ -162,19 +170,12 @@ def backfill_cleanse_range(
     slot_from: datetime = datetime(2025, 9, 1, 0, 0), slot_to: datetime = datetime(2025, 12, 31, 23, 30),
     run_ts: datetime = datetime(2026, 1, 1, 0, 0),
 ) -> DataFrame:
-    """Catch up a slot range against the cleansed metadata already in ``out``.
+    """Catch up a slot range of ``tables_dir``'s landed responses.
 
-    Without ``out``, the earlier runs are the cleansed tables stored in ``tables_dir``:
-    they are copied into a new folder first, then the backfill appends to that folder.
+    The cleansed search metadata stored in ``tables_dir`` stands for the earlier runs; the
+    due responses are cleansed into ``out`` (a new folder when not given).
     """
     responses = read_table(spark, tables_dir, "search_responses")
-    if out is None:
-        out = work_folder(spark, "backfill")
-        for name in schemas.CLEANSED_TABLES:
-            (
-                read_table(spark, tables_dir, name)
-                .write.mode("append")
-                .partitionBy(*schemas.LABELS)
-                .parquet(f"{out}/{name}")
-            )
-    return backfill(spark, responses, out, slot_from, slot_to, run_ts)
+    earlier = read_table(spark, tables_dir, "search_metadata")
+    out = out or work_folder(spark, "backfill")
+    return backfill(spark, responses, out, slot_from, slot_to, run_ts, earlier)
