@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 from farelake import runs
-from farelake.operators import offers
+from farelake.operators import offers, prices
 from farelake.plans import cleanse_job, maintenance, star
 from farelake.sources.tables import read_table, table_path
 
@@ -126,3 +126,11 @@ def test_report_files_keep_rows_and_order(spark, sf0001, tmp_folder):
     folder = f"{tmp_folder}/report_route_value/run=202509010830"
     back = spark.read.parquet(folder).collect()
     assert sorted(map(tuple, back)) == sorted(map(tuple, star.star_report(state, "report_route_value").collect()))
+
+
+def test_price_changes_do_not_depend_on_bucket_size(spark, sf001):
+    history = read_table(spark, sf001, "price_history")
+    small = prices.price_change_events(history, bucket_seconds=3 * 86400).collect()
+    whole = prices.price_change_events(history, bucket_seconds=10**12).collect()
+    assert sorted(map(tuple, small)) == sorted(map(tuple, whole))
+    assert len(small) > 100
