@@ -116,3 +116,21 @@ def round_half_up_ratio(num: str | Column, den: str | Column, digits: int = 2) -
     n = col_or(num).cast("decimal(18,2)")
     d = F.nullif(col_or(den), F.lit(0)).cast("decimal(20,0)")
     return F.round(n / d, digits).cast("double")
+
+
+def optional_field(df, path: str, default):
+    """``path`` when the DataFrame's schema has it (NULL replaced by ``default``), else ``default``.
+
+    For inputs read with an inferred schema, where a field absent from a whole batch is
+    missing from the schema rather than NULL.
+    """
+    dtype = df.schema
+    for part in path.split("."):
+        fields = getattr(dtype, "fields", None)
+        if fields is None and hasattr(dtype, "elementType"):
+            fields = getattr(dtype.elementType, "fields", None)
+        match = [f for f in (fields or []) if f.name == part]
+        if not match:
+            return F.lit(default)
+        dtype = match[0].dataType
+    return F.coalesce(F.col(path), F.lit(default))

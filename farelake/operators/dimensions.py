@@ -23,11 +23,16 @@ def empty(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], schemas.struct_of(schemas.STAR[table]))
 
 
+def generate_rows(spark: SparkSession, n: int) -> DataFrame:
+    """The sequence 0..n-1 as column ``id``, spread over the default parallelism."""
+    return spark.range(n)
+
+
 def dim_date(spark: SparkSession, start: date = date(2023, 1, 1), days: int = 1826) -> DataFrame:
     """Calendar rows from ``start``: ISO weekday (Monday 1), ISO week, short English names."""
     d = F.date_add(F.lit(start.isoformat()).cast("date"), F.col("id").cast("int"))
     dow = (F.weekday(d) + 1).cast("int")
-    return spark.range(days).select(
+    return generate_rows(spark, days).select(
         date_key(d).alias("date_key"),
         d.alias("full_date"),
         dow.alias("day_of_week"),
@@ -46,7 +51,7 @@ def dim_time(spark: SparkSession) -> DataFrame:
     """One row per minute of the day; key hhmm00, seconds always 0."""
     h = (F.col("id") / 60).cast("int")
     m = (F.col("id") % 60).cast("int")
-    return spark.range(1440).select(
+    return generate_rows(spark, 1440).select(
         (h * 10000 + m * 100).cast("int").alias("time_key"),
         h.alias("hour_num"),
         m.alias("minute_num"),
@@ -60,13 +65,16 @@ def _blank(c: str) -> F.Column:
 
 
 def merge_dim_airport(
-    previous: DataFrame | None, itineraries: DataFrame, run_ts: datetime
+    previous: DataFrame | None, itineraries: DataFrame, run_ts: datetime,
+    legs: DataFrame | None = None, reopen: bool = True,
 ) -> DataFrame:
     """Type 2 airport history from itinerary origins and destinations.
 
     Per airport id of the source (smallest name wins, NULL compared as ''): no current row
     inserts one; a current row with another name is closed at ``run_ts`` and the new name
-    inserted; the same name changes nothing.
+    inserted; the same name changes nothing. Passing ``legs`` also adds the airports that
+    only appear as connections. ``reopen=False`` closes a renamed airport without inserting
+    its new name in the same merge (it is inserted by the next one).
     """
     spark = itineraries.sparkSession
     prev = previous if previous is not None else empty(spark, "dim_airport")
@@ -77,6 +85,14 @@ def merge_dim_airport(
             F.col("dest_airport_id").alias("airport_id"), F.col("dest_airport_name").alias("n")
         )
     )
+    if legs is not None:
+        for side in ("departure", "arrival"):
+            ends = ends.unionByName(
+                legs.select(
+                    F.col(f"{side}_airport_id").alias("airport_id"),
+                    F.col(f"{side}_airport_name").alias("n"),
+                )
+            )
     source = (
         ends.where(F.col("airport_id").isNotNull())
         .groupBy("airport_id")
@@ -91,9 +107,8 @@ def merge_dim_airport(
     to_close = matched.where(F.col("cur_key").isNotNull() & differs).select(
         F.col("cur_key").alias("airport_key"), F.lit(True).alias("_close")
     )
-    to_insert = matched.where(F.col("cur_key").isNull() | differs).select(
-        "airport_id", "airport_name"
-    )
+    inserts = F.col("cur_key").isNull() | (differs if reopen else F.lit(False))
+    to_insert = matched.where(inserts).select("airport_id", "airport_name")
     kept = prev.join(to_close, "airport_key", "left").select(
         "airport_key",
         "airport_id",
@@ -125,12 +140,19 @@ def _new_names(source: DataFrame, name_col: str, known: DataFrame, known_col: st
 
 
 def merge_dim_airline(
-    previous: DataFrame | None, itineraries: DataFrame, run_ts: datetime
+    previous: DataFrame | None, itineraries: DataFrame, run_ts: datetime,
+    legs: DataFrame | None = None,
 ) -> DataFrame:
-    """Insert-only airlines of first legs, matched case-insensitively against current rows."""
+    """Insert-only airlines of first legs, matched case-insensitively against current rows.
+
+    Passing ``legs`` also adds the carriers of connecting legs.
+    """
     spark = itineraries.sparkSession
     prev = previous if previous is not None else empty(spark, "dim_airline")
-    new = _new_names(itineraries, "airline_name", prev.where("is_current"), "airline_name")
+    source = itineraries.select("airline_name")
+    if legs is not None:
+        source = source.unionByName(legs.select(F.col("airline").alias("airline_name")))
+    new = _new_names(source, "airline_name", prev.where("is_current"), "airline_name")
     inserted = with_surrogate_key(new, "airline_key", max_key(prev, "airline_key")).select(
         "airline_key",
         "airline_name",

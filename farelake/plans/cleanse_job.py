@@ -58,6 +58,18 @@ def write_cleansed(
     return results
 
 
+def sink_cleansed(
+    tables: dict[str, DataFrame], base: str, run_ts: datetime | None = None
+) -> list[tuple[str, int, str]]:
+    """Append the five cleansed tables of a run under ``base``; status per table.
+
+    The run's labels are already on the rows (see ``cleanse.cleansed_tables``), so
+    ``run_ts`` is only accepted for symmetry with the cleansing call.
+    """
+    del run_ts
+    return write_cleansed(tables, base)
+
+
 def cleanse_responses(
     spark: SparkSession, responses: DataFrame, out: str, run_ts: datetime = cleanse.DEFAULT_RUN_TS
 ) -> DataFrame:

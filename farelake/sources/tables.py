@@ -69,3 +69,21 @@ def conform(df: DataFrame, columns: list[tuple[str, T.DataType]]) -> DataFrame:
         else:
             out.append(F.lit(None).cast(dtype).alias(name))
     return df.select(*out)
+
+
+def scan_external(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """Typed read of a cleansed table folder under ``base`` (absent columns read as NULL)."""
+    return read_path(spark, f"{base.rstrip('/')}/{table}", table)
+
+
+def sink_table(
+    df: DataFrame, path: str, columns: list[tuple[str, T.DataType]], mode: str = "append",
+    defaults: dict[str, object] | None = None,
+) -> None:
+    """Write ``df`` conformed to ``columns``; absent columns take ``defaults`` (else NULL)."""
+    defaults = defaults or {}
+    present = set(df.columns)
+    filled = df.withColumns(
+        {name: F.lit(value) for name, value in defaults.items() if name not in present}
+    )
+    conform(filled, columns).write.mode(mode).parquet(path)

@@ -119,3 +119,27 @@ def test_batches_one_at_a_time_equal_one_rebuild(spark, sf0001, tmp_folder):
     assert offer_keys(inc) == offer_keys(full)
     assert inc["fact_flight_leg"].count() == full["fact_flight_leg"].count()
     assert inc["bridge_itinerary_layover"].count() == full["bridge_itinerary_layover"].count()
+
+
+def test_window_rollup_equals_aggregate_rollup(spark, sf001):
+    from farelake import runs
+    from farelake.operators import staging
+
+    legs = runs.stage_flight_legs(spark, sf001).where("departure_token IS NOT NULL").dropDuplicates(
+        ["search_id", "departure_token", "leg_number"]
+    )
+    a = staging.stage_itineraries(legs)
+    b = staging.stage_itineraries_windowed(legs).select(*a.columns)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_connection_airports_optional(spark):
+    legs = spark.createDataFrame(
+        [("s", "t", 0, "CDG", "P", "IST", "I"), ("s", "t", 1, "IST", "I", "NSI", "N")],
+        "search_id string, departure_token string, leg_number int, departure_airport_id string, "
+        "departure_airport_name string, arrival_airport_id string, arrival_airport_name string",
+    )
+    itins = _itins(spark, [("s", "t", "CDG", "P", "NSI", "N", "A")])
+    ends_only = {r.airport_id for r in dim.merge_dim_airport(None, itins, T1).collect()}
+    with_legs = {r.airport_id for r in dim.merge_dim_airport(None, itins, T1, legs=legs).collect()}
+    assert ends_only == {"CDG", "NSI"} and with_legs == {"CDG", "NSI", "IST"}
