@@ -16,7 +16,7 @@ from farelake import schemas
 from farelake.functions.columns import ntz_lit, slot_from_labels
 from farelake.operators import cleanse
 from farelake.session import work_folder
-from farelake.sources.tables import read_path, read_table
+from farelake.sources.tables import ensure_table, read_path, read_table
 
 STATUS_SCHEMA = "table_name string, row_count bigint, status string"
 
@@ -160,13 +160,11 @@ def backfill(
     done = spark.createDataFrame([], "search_id string")
     if earlier_metadata is not None:
         done = done.unionByName(earlier_metadata.select("search_id"))
-    try:
-        mine = read_path(spark, f"{out.rstrip('/')}/search_metadata", "search_metadata")
-        mine.limit(1).count()
-        done = done.unionByName(mine.select("search_id"))
-    except Exception:
-        # Nothing has been cleansed into this folder yet.
-        pass
+    meta_path = f"{out.rstrip('/')}/search_metadata"
+    # An empty append makes the folder exist on a first run, so it can always be read.
+    ensure_table(spark, meta_path, "search_id string")
+    mine = read_path(spark, meta_path, "search_metadata")
+    done = done.unionByName(mine.select("search_id"))
     due = due_responses(responses, done, slot_from, slot_to)
     rows = write_cleansed(
         cleanse.cleansed_tables(due, run_ts), out, replace_run=True, order=METADATA_LAST

@@ -87,3 +87,8 @@ def sink_table(
         {name: F.lit(value) for name, value in defaults.items() if name not in present}
     )
     conform(filled, columns).write.mode(mode).parquet(path)
+
+
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType | str) -> None:
+    """Make ``path`` a readable (possibly empty) Parquet table by appending no rows to it."""
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)

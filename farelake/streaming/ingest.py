@@ -20,7 +20,7 @@ from farelake import schemas
 from farelake.functions.columns import epoch_to_ntz, ntz_lit, parse_utc_text
 from farelake.operators import cleanse, prices
 from farelake.sources import payloads
-from farelake.sources.tables import table_schema
+from farelake.sources.tables import ensure_table, table_schema
 
 
 def file_stream(
@@ -67,6 +67,7 @@ def run_available(
 
 def ingest_batch(out: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
+        _ensure_outputs(batch.sparkSession, out)
         batch = batch.persist()
         try:
             if batch.isEmpty():
@@ -106,14 +107,10 @@ def _not_seen_before(
     Metadata and parameters are distinct records, so a payload delivered again in a later
     micro-batch must not add them twice.
     """
-    try:
-        earlier = spark.read.schema(
-            T.StructType(table_schema(name).fields + [T.StructField("batch_id", T.LongType())])
-        ).parquet(path)
-        earlier.limit(1).count()
-    except Exception:
-        # Nothing written yet: every row is new.
-        return rows
+    earlier_schema = T.StructType(
+        table_schema(name).fields + [T.StructField("batch_id", T.LongType())]
+    )
+    earlier = spark.read.schema(earlier_schema).parquet(path)
     content = [c for c, _ in schemas.CLEANSED[name]]
     seen = earlier.where(F.col("batch_id") < batch_id).select(
         *[F.col(c).alias(f"_seen_{c}") for c in content]
@@ -125,6 +122,12 @@ def _not_seen_before(
     return rows.join(seen, cond, "left_anti")
 
 
+def _ensure_outputs(spark: SparkSession, out: str) -> None:
+    for name in schemas.CLEANSED_TABLES:
+        ensure_table(spark, f"{out}/{name}", "search_id string")
+    ensure_table(spark, f"{out}/quarantine", "payload_id bigint")
+
+
 def ingest_payload_stream(
     spark: SparkSession, source: str, out: str, checkpoint: str, file_glob: str | None = None,
     max_files: int | None = 1, max_batches: int | None = None,
@@ -136,14 +139,11 @@ def ingest_payload_stream(
 
 def ingest_counts(spark: SparkSession, out: str) -> DataFrame:
     """Rows of each cleansed table over all micro-batches, plus quarantined payloads."""
+    _ensure_outputs(spark, out)
     parts = []
     for name in (*schemas.CLEANSED_TABLES, "quarantine"):
-        try:
-            n = spark.read.parquet(f"{out}/{name}").count()
-        except Exception:
-            # No micro-batch has written this table yet.
-            n = 0
-        parts.append((name, n))
+        schema = "payload_id bigint" if name == "quarantine" else table_schema(name)
+        parts.append((name, spark.read.schema(schema).parquet(f"{out}/{name}").count()))
     return spark.createDataFrame(parts, "table_name string, row_count bigint")
 
 
@@ -212,8 +212,9 @@ def window_rows(responses: DataFrame) -> DataFrame:
         created.alias("created_ts"),
         F.least(lowest("best_flights"), lowest("other_flights")).alias("min_price"),
     ).where(F.col("created_ts").isNotNull())
-    start = F.date_trunc("hour", F.col("created_ts"))
-    deadline = start + F.expr("INTERVAL 3 HOURS")
+    seconds = F.timestamp_diff("SECOND", ntz_lit(datetime(1970, 1, 1)), F.col("created_ts"))
+    start = epoch_to_ntz(F.floor(seconds / 3600) * 3600)
+    deadline = F.timestamp_add("HOUR", F.lit(3), start)
     return rows.withColumn("window_start", start).where(F.col("landed_ts") < deadline)
 
 
