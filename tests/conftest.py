@@ -22,7 +22,8 @@ def data_dir(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[4]", shuffle_partitions=4)
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-test-ckpt-"))
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-test-ckpt-"))
     yield session
     session.stop()
 
