@@ -117,7 +117,7 @@ def merge_dim_airport(
         F.when(F.col("_close"), ntz_lit(run_ts)).otherwise(F.col("end_ts")).alias("end_ts"),
         F.when(F.col("_close"), F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
     )
-    inserted = with_surrogate_key(to_insert, "airport_key", max_key(prev, "airport_key")).select(
+    inserted = with_surrogate_key(to_insert, "airport_key", max_key(previous, "airport_key")).select(
         "airport_key",
         "airport_id",
         "airport_name",
@@ -153,7 +153,7 @@ def merge_dim_airline(
     if legs is not None:
         source = source.unionByName(legs.select(F.col("airline").alias("airline_name")))
     new = _new_names(source, "airline_name", prev.where("is_current"), "airline_name")
-    inserted = with_surrogate_key(new, "airline_key", max_key(prev, "airline_key")).select(
+    inserted = with_surrogate_key(new, "airline_key", max_key(previous, "airline_key")).select(
         "airline_key",
         "airline_name",
         ntz_lit(run_ts).alias("effective_ts"),
@@ -168,7 +168,7 @@ def merge_dim_aircraft(previous: DataFrame | None, legs: DataFrame) -> DataFrame
     spark = legs.sparkSession
     prev = previous if previous is not None else empty(spark, "dim_aircraft")
     new = _new_names(legs, "airplane_type", prev, "aircraft_type")
-    inserted = with_surrogate_key(new, "aircraft_key", max_key(prev, "aircraft_key"))
+    inserted = with_surrogate_key(new, "aircraft_key", max_key(previous, "aircraft_key"))
     return conform(prev.unionByName(inserted), schemas.STAR["dim_aircraft"])
 
 
@@ -177,7 +177,7 @@ def merge_dim_cabin(previous: DataFrame | None, legs: DataFrame) -> DataFrame:
     spark = legs.sparkSession
     prev = previous if previous is not None else empty(spark, "dim_cabin")
     new = _new_names(legs, "travel_class", prev, "cabin_name")
-    inserted = with_surrogate_key(new, "cabin_key", max_key(prev, "cabin_key"))
+    inserted = with_surrogate_key(new, "cabin_key", max_key(previous, "cabin_key"))
     return conform(prev.unionByName(inserted), schemas.STAR["dim_cabin"])
 
 
@@ -195,5 +195,5 @@ def upsert_dim_search(previous: DataFrame | None, first_seen: DataFrame) -> Data
     new = src.join(prev.select("search_id"), "search_id", "left_anti").select(
         "search_id", F.col("_src_ts").alias("created_ts")
     )
-    inserted = with_surrogate_key(new, "search_key", max_key(prev, "search_key"))
+    inserted = with_surrogate_key(new, "search_key", max_key(previous, "search_key"))
     return conform(kept.unionByName(inserted), schemas.STAR["dim_search"])

@@ -89,12 +89,15 @@ def shortest_flying_time(flights: DataFrame, origin: str = "CDG") -> DataFrame:
 
 
 def airport_rank(
-    flights: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 200
+    flights: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200,
 ) -> DataFrame:
     """Damped random-walk (PageRank) score of airports, edges weighted by leg counts.
 
     Rank mass of airports without out-edges is spread evenly over all airports. Iterates
-    until the largest change of a score is below ``tol``.
+    until the largest change of a score is below ``tol``. Each round is one join and one
+    aggregation; one small action per round reads the change and the next round's
+    dangling mass together. The ranks are checkpointed every round: each round reads the
+    previous ranks twice, so an uncut plan would double in size per round.
     """
     spark = flights.sparkSession
     checkpoint_root(spark)
@@ -120,8 +123,8 @@ def airport_rank(
     rank = nodes.withColumn("r", F.lit(1.0 / n)).join(has_out, "id", "left").select(
         "id", "r", F.coalesce("has_out", F.lit(False)).alias("has_out")
     ).checkpoint(eager=True)
+    dangling = rank.where(~F.col("has_out")).agg(F.sum("r")).first()[0] or 0.0
     for _ in range(max_iter):
-        dangling = rank.where(~F.col("has_out")).agg(F.sum("r").alias("s")).first()["s"] or 0.0
         flow = rank.join(trans, rank["id"] == trans["src"]).groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.col("r") * F.col("p")).alias("inflow")
         )
@@ -131,10 +134,15 @@ def airport_rank(
             (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("r"),
             "has_out",
             F.col("r").alias("_old"),
-        ).checkpoint(eager=True)
-        delta = nxt.agg(F.max(F.abs(F.col("r") - F.col("_old"))).alias("d")).first()["d"] or 0.0
+        )
+        nxt = nxt.checkpoint(eager=True)
+        stats = nxt.agg(
+            F.max(F.abs(F.col("r") - F.col("_old"))).alias("d"),
+            F.sum(F.when(~F.col("has_out"), F.col("r")).otherwise(0.0)).alias("s"),
+        ).first()
         rank = nxt.drop("_old")
-        if delta < tol:
+        dangling = stats["s"] or 0.0
+        if (stats["d"] or 0.0) < tol:
             break
     order = Window.orderBy(F.desc("r"), F.asc("id"))
     return rank.select(

@@ -18,7 +18,7 @@ from farelake.session import checkpoint_root
 
 def max_key(df: DataFrame | None, key: str) -> int:
     """Largest key of an existing table, 0 when it is empty or absent."""
-    if df is None:
+    if df is None or not df.columns:
         return 0
     row = df.agg(F.max(key).alias("m")).first()
     return int(row["m"]) if row and row["m"] is not None else 0

@@ -41,8 +41,11 @@ def write_cleansed(
         df = tables[name]
         obs = Observation(f"rows_{name}")
         try:
+            # Rebalancing on the labels lets adaptive execution write one file per partition
+            # for small partitions and split a large (skewed) partition over several files.
             writer = (
                 df.observe(obs, F.count(F.lit(1)).alias("n"))
+                .hint("rebalance", *schemas.LABELS)
                 .write.option("compression", "snappy")
                 .partitionBy(*schemas.LABELS)
             )
