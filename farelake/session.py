@@ -27,6 +27,20 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large clusters: partitions sized for ~256 MB of input or shuffle output, so
+# partitions fit executor memory at any input size and adaptive execution picks the count.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(
     master: str = "local[*]",
     app: str = "farelake",
