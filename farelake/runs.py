@@ -228,6 +228,10 @@ def connection_time_penalty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offers.connection_time_penalty(_table(spark, tables_dir, "flights"))
 
 
+def airline_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return offers.airline_price_index(_table(spark, tables_dir, "flights"))
+
+
 def route_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offers.route_price_quantiles(_table(spark, tables_dir, "flights"))
 
