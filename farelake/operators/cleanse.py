@@ -93,14 +93,22 @@ def tagged_itineraries(
     )
 
 
-def flight_legs(
-    responses: DataFrame, run_ts: datetime = DEFAULT_RUN_TS, carry: tuple[str, ...] = ()
-) -> DataFrame:
-    """One row per leg of every itinerary of both lists, repeats kept.
+LEG_COLUMNS = (
+    "search_id", "departure_token", "leg_number", "departure_airport_name",
+    "departure_airport_id", "arrival_airport_name", "arrival_airport_id", "flight_duration",
+    "airplane_type", "airline", "airline_logo", "travel_class", "flight_number", "legroom",
+    "extensions", "often_delayed", "total_itinerary_duration", "itinerary_price",
+    "carbon_emissions", "typical_carbon_emissions", "carbon_difference_percent", "flight_type",
+    "trip_type", "departure_datetime", "arrival_datetime", "price_euros", "search_timestamp",
+    "year", "month",
+)
+
 
-    Itinerary values repeat on each leg; the leg's own logo is kept. Leg times are parsed
-    from local 'yyyy-MM-dd HH:mm' text (NULL when unparsable) and ``search_timestamp`` is
-    the run's clock.
+def flatten_legs(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per leg of every itinerary of both lists, repeats kept, times still as text.
+
+    Itinerary values (price, duration, type, carbon) repeat on each leg; the leg's own logo
+    is kept and the itinerary's dropped.
     """
     fields = ("departure_token", "type", "total_duration", "price", "carbon_emissions", "flights")
     legs = tagged_itineraries(responses, carry, fields).select(
@@ -110,15 +118,16 @@ def flight_legs(
         "it",
         F.posexplode("it.flights").alias("leg_number", "leg"),
     )
-    dep_ts = parse_leg_time(F.col("leg.departure_airport.time"))
     return legs.select(
         "search_id",
         F.col("it.departure_token").alias("departure_token"),
         F.col("leg_number").cast("int").alias("leg_number"),
         F.col("leg.departure_airport.name").alias("departure_airport_name"),
         F.col("leg.departure_airport.id").alias("departure_airport_id"),
+        F.col("leg.departure_airport.time").alias("departure_time"),
         F.col("leg.arrival_airport.name").alias("arrival_airport_name"),
         F.col("leg.arrival_airport.id").alias("arrival_airport_id"),
+        F.col("leg.arrival_airport.time").alias("arrival_time"),
         F.col("leg.duration").alias("flight_duration"),
         F.col("leg.airplane").alias("airplane_type"),
         F.col("leg.airline").alias("airline"),
@@ -135,17 +144,40 @@ def flight_legs(
         F.col("it.carbon_emissions.difference_percent").alias("carbon_difference_percent"),
         "flight_type",
         F.col("it.type").alias("trip_type"),
-        dep_ts.alias("departure_datetime"),
-        parse_leg_time(F.col("leg.arrival_airport.time")).alias("arrival_datetime"),
-        to_decimal("it.price", 10, 2).alias("price_euros"),
-        ntz_lit(run_ts).alias("search_timestamp"),
-        F.year(dep_ts).alias("year"),
-        F.month(dep_ts).alias("month"),
         *carry,
     )
 
 
-def layovers(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def enrich_legs(legs: DataFrame, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Parse leg times, convert the price to decimal euros, stamp the run and add year/month.
+
+    Times are local 'yyyy-MM-dd HH:mm' text read as zone-less timestamps (NULL when they do
+    not parse); a price that does not fit decimal(10,2) becomes NULL; ``search_timestamp``
+    is the run's clock. The time strings are dropped.
+    """
+    dep_ts = parse_leg_time("departure_time")
+    carry = [c for c in legs.columns if c not in LEG_COLUMNS and c not in ("departure_time", "arrival_time")]
+    enriched = legs.withColumns(
+        {
+            "departure_datetime": dep_ts,
+            "arrival_datetime": parse_leg_time("arrival_time"),
+            "price_euros": to_decimal("itinerary_price", 10, 2),
+            "search_timestamp": ntz_lit(run_ts),
+            "year": F.year(dep_ts),
+            "month": F.month(dep_ts),
+        }
+    )
+    return enriched.select(*LEG_COLUMNS, *carry)
+
+
+def flight_legs(
+    responses: DataFrame, run_ts: datetime = DEFAULT_RUN_TS, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Cleansed legs: ``flatten_legs`` then ``enrich_legs``."""
+    return enrich_legs(flatten_legs(responses, carry), run_ts)
+
+
+def flatten_layovers(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per layover of every itinerary of both lists; a missing overnight is false.
 
     An itinerary with no or a NULL layover list gives no row.
@@ -213,7 +245,7 @@ def cleansed_tables(responses: DataFrame, run_ts: datetime = DEFAULT_RUN_TS) ->
         "search_parameters": label(params),
         "price_history": label(hist),
         "flights": label(flight_legs(labelled, run_ts, carry)),
-        "layovers": label(layovers(labelled, carry)),
+        "layovers": label(flatten_layovers(labelled, carry)),
     }
 
 
@@ -314,3 +346,8 @@ SELECT search_id, it.departure_token AS departure_token,
 FROM lays
 """
 )
+
+
+def layovers(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Cleansed layovers (same as ``flatten_layovers``)."""
+    return flatten_layovers(responses, carry)
