@@ -137,6 +137,50 @@ def ingest_payload_stream(
     run_available(stream, checkpoint, ingest_batch(out), max_batches=max_batches)
 
 
+def cleanse_landed_batch(out: str) -> Callable[[DataFrame, int], None]:
+    """Micro-batch handler cleansing landed response documents into ``out``."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _ensure_outputs(batch.sparkSession, out)
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            run_ts = batch.agg(F.max("_landed_ts")).first()[0] or datetime(1970, 1, 1)
+            tables = cleanse.cleansed_tables(batch.drop("_landed_ts"), run_ts)
+            spark = batch.sparkSession
+            for name in ("search_metadata", "search_parameters"):
+                tables[name] = _not_seen_before(spark, tables[name], f"{out}/{name}", name, batch_id)
+            for name in schemas.CLEANSED_TABLES:
+                (
+                    tables[name].write.mode("overwrite")
+                    .partitionBy(*schemas.LABELS)
+                    .parquet(f"{out}/{name}/batch_id={batch_id}")
+                )
+        finally:
+            batch.unpersist()
+
+    return handle
+
+
+def ingest_landed_json_stream(
+    spark: SparkSession, raw: str, out: str, checkpoint: str, multi_line: bool = False,
+    max_files: int | None = None, max_batches: int | None = None,
+) -> None:
+    """Cleanse landed response files (JSON) once each, as they appear under ``raw``.
+
+    ``multi_line`` reads one indented document per file; landed JSON Lines use the
+    default. A micro-batch's clock is the time its newest file was written.
+    """
+    reader = spark.readStream.schema(payloads.LANDED_SCHEMA).option("multiLine", multi_line)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    stream = reader.json(raw).withColumn(
+        "_landed_ts", F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    )
+    run_available(stream, checkpoint, cleanse_landed_batch(out), max_batches=max_batches)
+
+
 def ingest_counts(spark: SparkSession, out: str) -> DataFrame:
     """Rows of each cleansed table over all micro-batches, plus quarantined payloads."""
     _ensure_outputs(spark, out)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farelake.operators import cleanse, prices
 from farelake.sources import payloads
 from farelake.sources.tables import read_table
+from conftest import data_dir
 from farelake.streaming import ingest
 
 
@@ -84,3 +85,18 @@ def test_late_landings_and_windows_match_batch(spark, sf0001, tmp_folder):
     assert emitted_rows
     for key, value in emitted_rows.items():
         assert batch_rows[key] == value
+
+
+def test_landed_json_stream_cleanses_each_file_once(spark, tmp_folder):
+    responses = read_table(spark, data_dir("sf0.001"), "search_responses")
+    docs = responses.select(*[f.name for f in payloads.schemas.RESPONSE.fields])
+    raw = os.path.join(tmp_folder, "raw")
+    payloads.sink_raw_json(docs, raw, dt.datetime(2025, 9, 1, 8, 30))
+    out, ckpt = os.path.join(tmp_folder, "out"), os.path.join(tmp_folder, "ckpt")
+    ingest.ingest_landed_json_stream(spark, raw, out, ckpt, max_files=2, max_batches=1)
+    ingest.ingest_landed_json_stream(spark, raw, out, ckpt, max_files=2)
+    ingest.ingest_landed_json_stream(spark, raw, out, ckpt)
+    got = {r.table_name: r.row_count for r in ingest.ingest_counts(spark, out).collect()}
+    want = {n: df.count() for n, df in cleanse.cleansed_tables(docs, dt.datetime(2025, 9, 1)).items()}
+    want["quarantine"] = 0
+    assert got == want
