@@ -37,30 +37,40 @@ def search_id_col() -> Column:
     return F.col("search_metadata.id").alias("search_id")
 
 
-def search_metadata(responses: DataFrame) -> DataFrame:
-    """Distinct metadata records, copied unchanged."""
+def search_metadata(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct metadata records, copied unchanged (``carry`` columns kept alongside)."""
     return responses.select(
-        search_id_col(), *[F.col(f"search_metadata.{f}").alias(f) for f in METADATA_FIELDS]
+        search_id_col(),
+        *[F.col(f"search_metadata.{f}").alias(f) for f in METADATA_FIELDS],
+        *carry,
     ).distinct()
 
 
-def search_parameters(responses: DataFrame) -> DataFrame:
-    """Distinct search parameter records, copied unchanged."""
+def search_parameters(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct search parameter records, copied unchanged (``carry`` columns kept)."""
     return responses.select(
-        search_id_col(), *[F.col(f"search_parameters.{f}").alias(f) for f in PARAMETER_FIELDS]
+        search_id_col(),
+        *[F.col(f"search_parameters.{f}").alias(f) for f in PARAMETER_FIELDS],
+        *carry,
     ).distinct()
 
 
-def price_history(responses: DataFrame) -> DataFrame:
-    """One row per [epoch seconds, price] pair; a short pair gives a NULL price."""
+def price_history(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per [epoch seconds, price] pair; a short pair gives a NULL price.
+
+    ``date_time`` is the epoch as 'yyyy-MM-dd HH:mm:ss' UTC text. Nothing is de-duplicated.
+    """
     pairs = responses.select(
-        search_id_col(), F.explode("price_insights.price_history").alias("pair")
+        search_id_col(), *carry, F.explode("price_insights.price_history").alias("pair")
     )
+    seconds = F.get(F.col("pair"), 0)
     return pairs.select(
         "search_id",
-        F.get(F.col("pair"), 0).alias("timestamp"),
+        seconds.alias("timestamp"),
         F.get(F.col("pair"), 1).alias("price"),
-    ).withColumn("date_time", epoch_to_text("timestamp"))
+        epoch_to_text(seconds).alias("date_time"),
+        *carry,
+    )
 
 
 ITINERARY_FIELDS = (
@@ -220,30 +230,10 @@ def cleansed_tables(responses: DataFrame, run_ts: datetime = DEFAULT_RUN_TS) ->
     def label(df: DataFrame) -> DataFrame:
         return df.withColumns({"date": F.lit(date_label), "time": F.lit(time_label)})
 
-    meta = labelled.select(
-        search_id_col(),
-        *[F.col(f"search_metadata.{f}").alias(f) for f in METADATA_FIELDS],
-        "arrival_city",
-    ).distinct()
-    params = labelled.select(
-        search_id_col(),
-        *[F.col(f"search_parameters.{f}").alias(f) for f in PARAMETER_FIELDS],
-        "arrival_city",
-    ).distinct()
-    pairs = labelled.select(
-        search_id_col(), "arrival_city", F.explode("price_insights.price_history").alias("pair")
-    )
-    hist = pairs.select(
-        "search_id",
-        F.get(F.col("pair"), 0).alias("timestamp"),
-        F.get(F.col("pair"), 1).alias("price"),
-        epoch_to_text(F.get(F.col("pair"), 0)).alias("date_time"),
-        "arrival_city",
-    )
     return {
-        "search_metadata": label(meta),
-        "search_parameters": label(params),
-        "price_history": label(hist),
+        "search_metadata": label(search_metadata(labelled, carry)),
+        "search_parameters": label(search_parameters(labelled, carry)),
+        "price_history": label(price_history(labelled, carry)),
         "flights": label(flight_legs(labelled, run_ts, carry)),
         "layovers": label(flatten_layovers(labelled, carry)),
     }
