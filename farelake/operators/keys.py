@@ -4,13 +4,13 @@
 so rows are first materialised with a reliable ``checkpoint`` (in the shared checkpoint
 folder). On the checkpointed data each partition's position and row order are fixed; a
 key is the table's current maximum, plus the number of rows in earlier partitions, plus
-the row's position in its own partition. Only one count per partition goes through a
-(tiny) broadcast, so no step gathers the rows themselves in one task.
+the row's position in its own partition. Only one count per partition reaches the
+driver, so no step gathers the rows themselves in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.session import checkpoint_root
@@ -27,18 +27,27 @@ def max_key(df: DataFrame | None, key: str) -> int:
 def with_surrogate_key(df: DataFrame, key: str, start: int = 0) -> DataFrame:
     """Add ``key`` numbered ``start + 1`` .. ``start + n`` to the rows of ``df``.
 
-    The input is checkpointed first, so every later action sees the same keys.
+    The input is checkpointed first, so every later action sees the same keys. The row
+    count of each checkpointed partition (one number per partition) is read once, and a
+    row's key is its partition's offset plus its position in the partition; no join and
+    no further job is needed when the keyed rows are used.
     """
     checkpoint_root(df.sparkSession)
     base = df.checkpoint(eager=True)
     pid = F.spark_partition_id()
-    pos = base.withColumns({"_p": pid, "_m": F.monotonically_increasing_id()})
-    counts = pos.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_o"))
-    in_part: Column = F.col("_m") - F.shiftleft(F.col("_p").cast("bigint"), 33)
-    keyed = pos.join(F.broadcast(offsets), "_p").withColumn(
-        key, (F.lit(start) + F.col("_o") + in_part + F.lit(1)).cast("bigint")
+    counts = dict(
+        (r["_p"], r["_n"])
+        for r in base.groupBy(pid.alias("_p")).agg(F.count(F.lit(1)).alias("_n")).collect()
     )
+    offsets, running = [], 0
+    for p in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(p, 0)
+    offset_of = F.element_at(
+        F.array(*[F.lit(o).cast("bigint") for o in offsets]) if offsets else F.array(F.lit(0).cast("bigint")),
+        pid + 1,
+    )
+    in_part: Column = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
+    keyed = base.withColumn(key, (F.lit(start) + offset_of + in_part + F.lit(1)).cast("bigint"))
     cols = [key] + [c for c in df.columns if c != key]
     return keyed.select(*cols)

@@ -1,9 +1,10 @@
 """Star-schema builds: full rebuild, incremental batch loads, views and report files.
 
 A build reads the cleansed tables, removes reload repeats, merges the dimensions, loads
-offers (with their keys) and then the facts that depend on them. ``write_star`` stores the
-eleven tables of a state in a new folder and only then points the store at it, so readers
-never see a half-written state and a failed build leaves the previous one in place.
+offers (with their keys) and then the facts that depend on them. A store keeps facts as
+append-only loads and each state's dimensions in a folder of their own; a pointer names
+the current state and its loads and is replaced only once everything is written, so
+readers never see a half-written state and a failed build leaves the previous one in place.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from datetime import datetime
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelake import schemas
 from farelake.operators import dimensions as dim
@@ -83,12 +85,12 @@ def build_dimensions(
 FACT_TABLES = ("fact_itinerary_offer", "fact_flight_leg", "bridge_itinerary_layover", "fact_price_snapshot")
 
 
-def build_star(
+def build_update(
     spark: SparkSession, cleansed: dict[str, DataFrame], run_ts: datetime = DEFAULT_RUN_TS,
     previous: dict[str, DataFrame] | None = None, drop_empty: bool = False,
     facts_wanted: tuple[str, ...] = FACT_TABLES,
-) -> dict[str, DataFrame]:
-    """The next state of the eleven star tables after loading one cleansed batch.
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Next dimensions and the new fact rows of one cleansed batch.
 
     With no ``previous`` state this is a full rebuild. Otherwise dimensions merge against
     the previous ones and facts are loaded only for offers whose (search_id,
@@ -124,46 +126,84 @@ def build_star(
             batch["observations"], new_offers, drop_empty, prev.get("fact_price_snapshot")
         ),
     }
-    out = dict(dims)
-    for name in facts_wanted:
-        new = loaders[name]()
-        out[name] = prev[name].unionByName(new) if name in prev else new
+    new_facts = {name: loaders[name]() for name in facts_wanted}
     for staged in batch.values():
         staged.unpersist()
+    return dims, new_facts
+
+
+def build_star(
+    spark: SparkSession, cleansed: dict[str, DataFrame], run_ts: datetime = DEFAULT_RUN_TS,
+    previous: dict[str, DataFrame] | None = None, drop_empty: bool = False,
+    facts_wanted: tuple[str, ...] = FACT_TABLES,
+) -> dict[str, DataFrame]:
+    """The full next state of the star tables (previous facts plus the new ones)."""
+    dims, new_facts = build_update(spark, cleansed, run_ts, previous, drop_empty, facts_wanted)
+    prev = previous or {}
+    out = dict(dims)
+    for name, new in new_facts.items():
+        out[name] = prev[name].unionByName(new) if name in prev else new
     return out
 
 
 # Tables in load order: dimensions before facts, offers before the facts that use them.
 LOAD_ORDER = schemas.STAR_TABLES
+DIMENSION_TABLES = tuple(n for n in LOAD_ORDER if n not in FACT_TABLES)
+POINTER_SCHEMA = "state string, loads array<string>"
 
 
-def write_star(spark: SparkSession, state: dict[str, DataFrame], store: str) -> str:
-    """Write every table of ``state`` into a new folder of ``store``, then switch to it."""
-    folder = f"{store.rstrip('/')}/state-{datetime.now().strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    for name in LOAD_ORDER:
-        state[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
-    marker = spark.createDataFrame([(folder,)], "state string")
-    marker.coalesce(1).write.mode("overwrite").json(f"{store.rstrip('/')}/_current")
+def write_update(
+    spark: SparkSession, store: str, dims: dict[str, DataFrame], new_facts: dict[str, DataFrame],
+    previous_loads: tuple[str, ...] = (),
+) -> str:
+    """Store a new state: fresh dimensions, the new fact rows as one more load, then the pointer.
+
+    Facts are append-only, so a state lists the loads it is made of and an incremental
+    load writes only its own rows; the dimensions are small and rewritten whole. Nothing
+    is visible to readers until the pointer names the new state.
+    """
+    root = store.rstrip("/")
+    load = f"{datetime.now().strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    folder = f"{root}/state-{load}"
+    for name in DIMENSION_TABLES:
+        dims[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
+    for name in FACT_TABLES:
+        new_facts[name].write.mode("errorifexists").parquet(f"{root}/facts/{name}/load={load}")
+    marker = spark.createDataFrame([(folder, [*previous_loads, load])], POINTER_SCHEMA)
+    marker.coalesce(1).write.mode("overwrite").json(f"{root}/_current")
     return folder
 
 
-def current_state_folder(spark: SparkSession, store: str) -> str | None:
-    try:
-        row = spark.read.schema("state string").json(f"{store.rstrip('/')}/_current").first()
-    except Exception:
-        # The store has no state yet.
-        return None
-    return row["state"] if row else None
+def write_star(spark: SparkSession, state: dict[str, DataFrame], store: str) -> str:
+    """Store a complete state (a first build) in ``store``."""
+    return write_update(spark, store, state, state)
+
+
+def current_pointer(spark: SparkSession, store: str) -> tuple[str, list[str]] | None:
+    path = f"{store.rstrip('/')}/_current"
+    # An empty append makes a new store readable: it then has no state yet.
+    spark.createDataFrame([], POINTER_SCHEMA).write.mode("append").json(path)
+    rows = spark.read.schema(POINTER_SCHEMA).json(path).collect()
+    return (rows[0]["state"], list(rows[0]["loads"])) if rows else None
 
 
 def read_star(spark: SparkSession, store: str) -> dict[str, DataFrame] | None:
-    folder = current_state_folder(spark, store)
-    if folder is None:
+    pointer = current_pointer(spark, store)
+    if pointer is None:
         return None
-    return {
+    folder, loads = pointer
+    root = store.rstrip("/")
+    state = {
         name: spark.read.schema(schemas.struct_of(schemas.STAR[name])).parquet(f"{folder}/{name}")
-        for name in LOAD_ORDER
+        for name in DIMENSION_TABLES
     }
+    for name in FACT_TABLES:
+        schema = T.StructType(
+            schemas.struct_of(schemas.STAR[name]).fields + [T.StructField("load", T.StringType())]
+        )
+        rows = spark.read.schema(schema).parquet(f"{root}/facts/{name}")
+        state[name] = rows.where(F.col("load").isin(loads)).drop("load")
+    return state
 
 
 def table_counts(state: dict[str, DataFrame]) -> list[tuple[str, int]]:
@@ -186,12 +226,14 @@ def load_star_incremental(
 ) -> DataFrame:
     """Apply one cleansed batch to the state in ``store``; returns counts before and after.
 
-    Closing a dimension version changes no count, so rows_after = rows_before + rows_added.
+    Only the batch's new fact rows and the (small) dimensions are written. Closing a
+    dimension version changes no count, so rows_after = rows_before + rows_added.
     """
+    pointer = current_pointer(spark, store)
     previous = read_star(spark, store)
     before = dict(table_counts(previous)) if previous else {n: 0 for n in LOAD_ORDER}
-    state = build_star(spark, batch, run_ts, previous)
-    write_star(spark, state, store)
+    dims, new_facts = build_update(spark, batch, run_ts, previous)
+    write_update(spark, store, dims, new_facts, tuple(pointer[1]) if pointer else ())
     after = dict(table_counts(read_star(spark, store)))
     rows = [(n, before[n], after[n] - before[n], after[n]) for n in LOAD_ORDER]
     return spark.createDataFrame(
