@@ -192,3 +192,29 @@ def backfill_cleanse_range(
     earlier = read_table(spark, tables_dir, "search_metadata")
     out = out or work_folder(spark, "backfill")
     return backfill(spark, responses, out, slot_from, slot_to, run_ts, earlier)
+
+
+def _count_sql(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))"
+
+
+def _audit_sql() -> str:
+    legs = cleanse.FLIGHT_LEGS_SQL
+    lays = cleanse.LAYOVERS_SQL
+    parts = [
+        ("input_rows", "(SELECT count(*) FROM search_responses)"),
+        ("search_metadata", _count_sql(cleanse.SEARCH_METADATA_SQL)),
+        ("search_parameters", _count_sql(cleanse.SEARCH_PARAMETERS_SQL)),
+        ("price_history", _count_sql(cleanse.PRICE_HISTORY_SQL)),
+        ("best_legs", f"(SELECT count(*) FROM ({legs}) WHERE flight_type = 'best')"),
+        ("other_legs", f"(SELECT count(*) FROM ({legs}) WHERE flight_type = 'other')"),
+        ("total_legs", _count_sql(legs)),
+        ("best_layovers", f"(SELECT count(*) FROM ({lays}) WHERE flight_type = 'best')"),
+        ("other_layovers", f"(SELECT count(*) FROM ({lays}) WHERE flight_type = 'other')"),
+        ("total_layovers", _count_sql(lays)),
+    ]
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS name, {q} AS n" for name, q in parts)
+
+
+# Reference statement (DuckDB) of the run audit, over the landed responses.
+AUDIT_COUNTS_SQL = _audit_sql()
