@@ -149,3 +149,19 @@ def airport_rank(
         F.col("id").alias("airport_id"), F.col("r").alias("score"),
         F.row_number().over(order).cast("int").alias("rank"),
     )
+
+
+# Reference statement (DuckDB): breadth-first levels as a recursive query, bounded by the
+# number of airports (no shortest path is longer).
+REACHABILITY_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT departure_airport_id AS s, arrival_airport_id AS d FROM flights
+  WHERE departure_airport_id IS NOT NULL AND arrival_airport_id IS NOT NULL
+), r(airport_id, depth) AS (
+  SELECT d, 1 FROM e WHERE s = 'CDG'
+  UNION
+  SELECT e.d, r.depth + 1 FROM r JOIN e ON e.s = r.airport_id
+  WHERE r.depth < (SELECT count(DISTINCT s) + count(DISTINCT d) FROM e)
+)
+SELECT airport_id, CAST(min(depth) AS INTEGER) AS min_legs FROM r GROUP BY airport_id
+"""
