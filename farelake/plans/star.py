@@ -322,3 +322,47 @@ def publish_report_files(
         df.write.mode("overwrite").parquet(path)
         rows.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "report_name string, row_count bigint")
+
+
+# Reference statement (DuckDB) of a full rebuild's row counts, over the cleansed tables.
+BUILD_STAR_COUNTS_SQL = """
+WITH firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY search_id, departure_token ORDER BY leg_number,
+      departure_airport_id NULLS FIRST, departure_airport_name NULLS FIRST,
+      departure_datetime NULLS FIRST, airline NULLS FIRST) AS rn
+    FROM flights) WHERE rn = 1
+), lasts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY search_id, departure_token
+      ORDER BY leg_number DESC, arrival_airport_id DESC NULLS LAST) AS rn
+    FROM flights) WHERE rn = 1
+), offers AS (
+  SELECT DISTINCT search_id, departure_token FROM flights
+), obs AS (
+  SELECT DISTINCT search_id, "timestamp", price, 'PRICE_HISTORY' AS source FROM price_history
+  UNION ALL
+  SELECT DISTINCT search_id, NULL, NULL, 'SEARCH_PARAMETERS' FROM search_parameters
+), per_search AS (
+  SELECT o.search_id, o.n AS offers, b.n AS observations
+  FROM (SELECT search_id, count(*) AS n FROM offers GROUP BY 1) o
+  JOIN (SELECT search_id, count(*) AS n FROM obs GROUP BY 1) b USING (search_id)
+)
+SELECT 'dim_date' AS table_name, CAST(1826 AS BIGINT) AS row_count
+UNION ALL SELECT 'dim_time', 1440
+UNION ALL SELECT 'dim_airport', (SELECT count(DISTINCT airport_id) FROM (
+  SELECT departure_airport_id AS airport_id FROM firsts UNION ALL
+  SELECT arrival_airport_id FROM lasts) WHERE airport_id IS NOT NULL)
+UNION ALL SELECT 'dim_airline', (SELECT count(DISTINCT upper(airline)) FROM firsts)
+UNION ALL SELECT 'dim_aircraft', (SELECT count(DISTINCT upper(airplane_type)) FROM flights)
+UNION ALL SELECT 'dim_cabin', (SELECT count(DISTINCT upper(travel_class)) FROM flights)
+UNION ALL SELECT 'dim_search', (SELECT count(DISTINCT search_id) FROM obs)
+UNION ALL SELECT 'fact_itinerary_offer', (SELECT count(*) FROM offers)
+UNION ALL SELECT 'fact_flight_leg', (SELECT count(*) FROM (
+  SELECT DISTINCT search_id, departure_token, leg_number FROM flights
+  WHERE departure_token IS NOT NULL))
+UNION ALL SELECT 'bridge_itinerary_layover', (SELECT count(*) FROM (
+  SELECT DISTINCT l.search_id, l.departure_token, l.layover_number FROM layovers l
+  JOIN offers o ON l.search_id = o.search_id AND l.departure_token = o.departure_token))
+UNION ALL SELECT 'fact_price_snapshot', (SELECT CAST(sum(offers * observations) AS BIGINT) FROM per_search)
+"""
