@@ -218,3 +218,17 @@ def _audit_sql() -> str:
 
 # Reference statement (DuckDB) of the run audit, over the landed responses.
 AUDIT_COUNTS_SQL = _audit_sql()
+
+# Reference statement (DuckDB) of a single cleansing run's status table.
+CLEANSE_STATUS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, {q} AS row_count, 'written' AS status"
+    for name, q in (
+        ("search_metadata", _count_sql(
+            "SELECT DISTINCT search_metadata, coalesce(search_parameters.arrival_id, 'unknown') "
+            "FROM search_responses")),
+        ("search_parameters", _count_sql(cleanse.SEARCH_PARAMETERS_SQL)),
+        ("price_history", _count_sql(cleanse.PRICE_HISTORY_SQL)),
+        ("flights", _count_sql(cleanse.FLIGHT_LEGS_SQL)),
+        ("layovers", _count_sql(cleanse.LAYOVERS_SQL)),
+    )
+)

@@ -335,3 +335,39 @@ LATE_SCHEMA = T.StructType(
         T.StructField("max_delay_min", T.LongType()),
     ]
 )
+
+
+# Reference statements (DuckDB) of the final results of the streams, computed in batch.
+LATE_LANDINGS_SQL = """
+WITH r AS (
+  SELECT CASE WHEN regexp_full_match(search_metadata.created_at,
+      '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2} UTC')
+    THEN try_strptime(substr(search_metadata.created_at, 1, 19), '%Y-%m-%d %H:%M:%S') END AS created,
+    landed_ts
+  FROM search_responses
+)
+SELECT CAST(created AS DATE) AS day, count(*) AS n_landings,
+  count(*) FILTER (WHERE floor(epoch(landed_ts - created) / 60) > 120) AS n_late,
+  CAST(max(floor(epoch(landed_ts - created) / 60)) AS BIGINT) AS max_delay_min
+FROM r WHERE created IS NOT NULL GROUP BY 1
+"""
+
+ROUTE_WINDOWS_SQL = """
+WITH r AS (
+  SELECT arrival, landed_ts, search_metadata.id AS search_id,
+    CASE WHEN regexp_full_match(search_metadata.created_at,
+      '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2} UTC')
+    THEN try_strptime(substr(search_metadata.created_at, 1, 19), '%Y-%m-%d %H:%M:%S') END AS created,
+    least(list_min(list_transform(coalesce(best_flights, []), lambda x: x.price)),
+          list_min(list_transform(coalesce(other_flights, []), lambda x: x.price))) AS min_price
+  FROM search_responses
+), w AS (
+  SELECT *, date_trunc('hour', created) AS window_start FROM r WHERE created IS NOT NULL
+)
+SELECT arrival, window_start, count(DISTINCT search_id) AS n_searches, min(min_price) AS min_price
+FROM w WHERE landed_ts < window_start + INTERVAL 3 HOUR GROUP BY ALL
+"""
+
+FARE_DROP_ALERTS_SQL = (
+    "SELECT * FROM (" + prices.PRICE_CHANGE_EVENTS_SQL + ") WHERE change_pct <= -10"
+)
