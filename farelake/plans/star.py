@@ -366,3 +366,32 @@ UNION ALL SELECT 'bridge_itinerary_layover', (SELECT count(*) FROM (
   JOIN offers o ON l.search_id = o.search_id AND l.departure_token = o.departure_token))
 UNION ALL SELECT 'fact_price_snapshot', (SELECT CAST(sum(offers * observations) AS BIGINT) FROM per_search)
 """
+
+
+def _report_counts_sql() -> str:
+    statements = {
+        "report_airline_averages": reports.REPORT_AIRLINE_AVERAGES_SQL,
+        "report_stops_impact": reports.REPORT_STOPS_IMPACT_SQL,
+        "report_route_value": reports.REPORT_ROUTE_VALUE_SQL,
+        "report_direct_flights": reports.REPORT_DIRECT_FLIGHTS_SQL,
+        "report_lowest_co2": reports.REPORT_LOWEST_CO2_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({sql})) AS row_count"
+        for name, sql in statements.items()
+    )
+
+
+# Reference statement (DuckDB): rows of each report file.
+REPORT_FILE_COUNTS_SQL = _report_counts_sql()
+
+# Reference statement (DuckDB): rows behind each registered view.
+REPORTING_VIEW_COUNTS_SQL = (
+    "SELECT 'vw_stg_flight_legs' AS view_name, (SELECT count(*) FROM flights) AS row_count\n"
+    "UNION ALL SELECT 'vw_stg_itineraries', "
+    "(SELECT count(*) FROM (SELECT DISTINCT search_id, departure_token FROM flights))\n"
+    "UNION ALL SELECT 'vw_stg_layovers', (SELECT count(*) FROM layovers)\n"
+    "UNION ALL SELECT 'vw_stg_price_history', (SELECT count(*) FROM price_history)\n"
+    "UNION ALL SELECT 'vw_stg_search_parameters', (SELECT count(*) FROM search_parameters)\n"
+    "UNION ALL SELECT table_name, row_count FROM (" + BUILD_STAR_COUNTS_SQL + ")"
+)
