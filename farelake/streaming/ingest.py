@@ -9,6 +9,7 @@ to it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from datetime import datetime
 
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from farelake import schemas
 from farelake.functions.columns import epoch_to_ntz, ntz_lit, parse_utc_text
 from farelake.operators import cleanse, prices
+from farelake.plans import cleanse_job
 from farelake.sources import payloads
 from farelake.sources.tables import ensure_table, table_schema
 
@@ -371,3 +373,33 @@ FROM w WHERE landed_ts < window_start + INTERVAL 3 HOUR GROUP BY ALL
 FARE_DROP_ALERTS_SQL = (
     "SELECT * FROM (" + prices.PRICE_CHANGE_EVENTS_SQL + ") WHERE change_pct <= -10"
 )
+
+
+def _structure(dtype: T.DataType):
+    """The response schema as a DuckDB json_transform structure."""
+    if isinstance(dtype, T.StructType):
+        return {f.name: _structure(f.dataType) for f in dtype.fields}
+    if isinstance(dtype, T.ArrayType):
+        return [_structure(dtype.elementType)]
+    return {"string": "VARCHAR", "bigint": "BIGINT", "double": "DOUBLE", "boolean": "BOOLEAN"}[
+        dtype.simpleString()
+    ]
+
+
+def _ingest_counts_sql() -> str:
+    structure = json.dumps(_structure(schemas.RESPONSE)).replace("'", "''")
+    accepted = "json_valid(body) AND json_type(body) = 'OBJECT' AND len(json_keys(body)) > 1"
+    status = cleanse_job.CLEANSE_STATUS_SQL
+    return f"""
+WITH search_responses AS (
+  SELECT unnest(json_transform(body, '{structure}')) FROM raw_payloads WHERE {accepted}
+)
+SELECT table_name, row_count FROM ({status})
+UNION ALL
+SELECT 'quarantine', (SELECT count(*) FROM raw_payloads WHERE NOT ({accepted}))
+"""
+
+
+# Reference statement (DuckDB): rows of each table after the payload stream has consumed
+# every file, the same as cleansing all accepted payloads at once.
+INGEST_COUNTS_SQL = _ingest_counts_sql()
