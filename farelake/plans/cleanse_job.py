@@ -232,3 +232,20 @@ CLEANSE_STATUS_SQL = "\nUNION ALL\n".join(
         ("layovers", _count_sql(cleanse.LAYOVERS_SQL)),
     )
 )
+
+
+def _backfill_sql() -> str:
+    due = """due AS (
+  SELECT * FROM search_responses
+  WHERE try_strptime("date" || ' ' || "time", '%d-%m-%Y %H-%M')
+        BETWEEN TIMESTAMP '2025-09-01 00:00:00' AND TIMESTAMP '2025-12-31 23:30:00'
+    AND search_metadata.id IS NOT NULL
+    AND search_metadata.id NOT IN (SELECT search_id FROM search_metadata WHERE search_id IS NOT NULL)
+)"""
+    body = CLEANSE_STATUS_SQL.replace("FROM search_responses", "FROM due")
+    return f"WITH {due}\nSELECT table_name, row_count FROM ({body})"
+
+
+# Reference statement (DuckDB): rows a backfill of the default slot range adds when the
+# stored search metadata stands for the earlier runs.
+BACKFILL_COUNTS_SQL = _backfill_sql()
