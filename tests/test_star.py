@@ -57,6 +57,7 @@ def test_name_dimensions_are_case_insensitive(spark):
 
 
 def test_search_upsert_overwrites_created_time(spark):
+    # Made-up search dimension and first sightings.
     prev = spark.createDataFrame(
         [(1, "s1", dt.datetime(2025, 9, 1)), (2, "s2", dt.datetime(2025, 9, 2))],
         "search_key bigint, search_id string, created_ts timestamp_ntz",
