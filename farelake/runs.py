@@ -285,6 +285,12 @@ def daily_price_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def route_demand_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.route_demand_by_weekday(
+        _table(spark, tables_dir, "search_parameters"), _table(spark, tables_dir, "flights")
+    )
+
+
 def booking_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prices.booking_curve(
         _table(spark, tables_dir, "flights"), _table(spark, tables_dir, "search_parameters"),
