@@ -134,3 +134,20 @@ def test_price_changes_do_not_depend_on_bucket_size(spark, sf001):
     whole = prices.price_change_events(history, bucket_seconds=10**12).collect()
     assert sorted(map(tuple, small)) == sorted(map(tuple, whole))
     assert len(small) > 100
+
+
+def test_models_beat_their_baselines_on_held_out_searches(spark, sf001, tmp_folder):
+    from farelake.operators import models
+
+    flights = read_table(spark, sf001, "flights")
+    params = read_table(spark, sf001, "search_parameters")
+    meta = read_table(spark, sf001, "search_metadata")
+    predictions, m = models.price_forecast(flights, params, meta, f"{tmp_folder}/price")
+    assert m["n_test"] > 0 and m["test_mae"] <= 0.8 * m["baseline_mae"]
+    assert predictions.count() == m["n_test"]
+    scores, c = models.best_list_classifier(flights, f"{tmp_folder}/best")
+    assert c["test_auc"] >= 0.75
+    p = [r.p_best for r in scores.collect()]
+    assert p and all(0.0 <= x <= 1.0 for x in p)
+    segments = models.itinerary_segments(flights, k=4)
+    assert {r.segment for r in segments.select("segment").distinct().collect()} <= {0, 1, 2, 3}
