@@ -103,8 +103,7 @@ def airport_rank(
     checkpoint_root(spark)
     legs = distinct_legs(flights)
     nodes = (
-        legs.select(F.col("departure_airport_id").alias("id"))
-        .unionByName(legs.select(F.col("arrival_airport_id").alias("id")))
+        legs.select(F.explode(F.array("departure_airport_id", "arrival_airport_id")).alias("id"))
         .where(F.col("id").isNotNull())
         .distinct()
         .checkpoint(eager=True)
