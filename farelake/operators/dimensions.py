@@ -78,21 +78,17 @@ def merge_dim_airport(
     """
     spark = itineraries.sparkSession
     prev = previous if previous is not None else empty(spark, "dim_airport")
-    ends = itineraries.select(
-        F.col("origin_airport_id").alias("airport_id"), F.col("origin_airport_name").alias("n")
-    ).unionByName(
-        itineraries.select(
-            F.col("dest_airport_id").alias("airport_id"), F.col("dest_airport_name").alias("n")
+    def airports(df: DataFrame, sides: tuple[str, str]) -> DataFrame:
+        """(airport_id, n) of both ends of each row, from one scan."""
+        pairs = F.array(
+            *[F.struct(F.col(f"{p}_airport_id").alias("airport_id"), F.col(f"{p}_airport_name").alias("n"))
+              for p in sides]
         )
-    )
+        return df.select(F.explode(pairs).alias("a")).select("a.airport_id", "a.n")
+
+    ends = airports(itineraries, ("origin", "dest"))
     if legs is not None:
-        for side in ("departure", "arrival"):
-            ends = ends.unionByName(
-                legs.select(
-                    F.col(f"{side}_airport_id").alias("airport_id"),
-                    F.col(f"{side}_airport_name").alias("n"),
-                )
-            )
+        ends = ends.unionByName(airports(legs, ("departure", "arrival")))
     source = (
         ends.where(F.col("airport_id").isNotNull())
         .groupBy("airport_id")

@@ -100,29 +100,57 @@ def _long(df: DataFrame, names: list[str]) -> DataFrame:
     return df.selectExpr(f"stack({len(names)}, {stack}) as (name, n)")
 
 
+def _sizes(list_col: str, field: str | None = None) -> F.Column:
+    """Elements of an array column (or of a list field summed over its elements); NULL as 0."""
+
+    def size0(c: F.Column) -> F.Column:
+        return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))
+
+    if field is None:
+        return size0(F.col(list_col))
+    return F.aggregate(
+        F.coalesce(F.col(list_col), F.array()), F.lit(0), lambda acc, it: acc + size0(it[field])
+    )
+
+
 def audit_counts(responses: DataFrame) -> DataFrame:
     """Run audit: input responses, then the row counts of every cleansed table.
 
-    Each count is a global aggregate over a pruned scan; zero counts are reported.
+    Price points, legs and layovers are counted from array sizes in one pass over the
+    responses, without unnesting anything; metadata and parameters need their distinct
+    passes. Zero counts are reported.
     """
     n = F.count(F.lit(1))
+    sizes = responses.agg(
+        n.alias("input_rows"),
+        F.sum(_sizes("price_insights.price_history")).alias("price_history"),
+        F.sum(_sizes("best_flights", "flights")).alias("best_legs"),
+        F.sum(_sizes("other_flights", "flights")).alias("other_legs"),
+        F.sum(_sizes("best_flights", "layovers")).alias("best_layovers"),
+        F.sum(_sizes("other_flights", "layovers")).alias("other_layovers"),
+    ).select(
+        "input_rows",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in (
+            "price_history", "best_legs", "other_legs", "best_layovers", "other_layovers")],
+    ).withColumns(
+        {
+            "total_legs": F.col("best_legs") + F.col("other_legs"),
+            "total_layovers": F.col("best_layovers") + F.col("other_layovers"),
+        }
+    )
     parts = [
-        _long(responses.agg(n.alias("input_rows")), ["input_rows"]),
+        _long(sizes.select("input_rows"), ["input_rows"]),
         _long(cleanse.search_metadata(responses).agg(n.alias("search_metadata")), ["search_metadata"]),
         _long(
             cleanse.search_parameters(responses).agg(n.alias("search_parameters")),
             ["search_parameters"],
         ),
-        _long(cleanse.price_history(responses).agg(n.alias("price_history")), ["price_history"]),
+        _long(
+            sizes.drop("input_rows"),
+            ["price_history", "best_legs", "other_legs", "total_legs", "best_layovers",
+             "other_layovers", "total_layovers"],
+        ),
     ]
-    for table, build in (("legs", cleanse.flight_legs), ("layovers", cleanse.layovers)):
-        names = [f"best_{table}", f"other_{table}", f"total_{table}"]
-        agg = build(responses).agg(
-            F.count(F.when(F.col("flight_type") == "best", 1)).alias(names[0]),
-            F.count(F.when(F.col("flight_type") == "other", 1)).alias(names[1]),
-            n.alias(names[2]),
-        )
-        parts.append(_long(agg, names))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
