@@ -44,7 +44,7 @@ def test_compaction_keeps_rows(spark, sf0001, tmp_folder):
     counts = maintenance.compact_partitions(spark, flights, tmp_folder, rows_per_file=100)
     want = flights.groupBy("arrival_city", "date", "time").count()
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, want.collect()))
-    copy = spark.read.parquet(f"{tmp_folder}/data").select(*flights.columns)
+    copy = maintenance.current_copy(spark, tmp_folder).select(*flights.columns)
     assert copy.exceptAll(flights).count() == 0 and flights.exceptAll(copy).count() == 0
 
 
