@@ -30,29 +30,46 @@ def read_cleansed_tables(spark: SparkSession, tables_dir: str) -> dict[str, Data
     return {name: read_table(spark, tables_dir, name) for name in SOURCE_TABLES}
 
 
-def keep_one(df: DataFrame, keys: list[str], first: str) -> DataFrame:
+def keep_one(
+    df: DataFrame, keys: list[str], first: str, partition_by: list[str] | None = None
+) -> DataFrame:
     """One row per ``keys`` among rows with a non-NULL departure token; others kept as is.
 
     The kept row is the one with the smallest ``first`` column (then the other columns),
-    so the choice does not depend on partitioning.
+    so the choice does not depend on partitioning. Rows without a token each form their
+    own group (a per-row discriminator), so one aggregation serves both kinds of rows.
+    With ``partition_by`` (a prefix of ``keys``) the rows are hash-partitioned on it
+    first and the aggregation, and every later step grouped or joined on it, needs no
+    further shuffle.
     """
     others = [c for c in df.columns if c not in keys and c != first]
-    with_token = df.where(F.col("departure_token").isNotNull())
-    without = df.where(F.col("departure_token").isNull())
-    picked = with_token.groupBy(*keys).agg(F.min(F.struct(first, *others)).alias("_r"))
+    if partition_by:
+        df = df.repartition(*partition_by)
+    alone = F.when(F.col("departure_token").isNull(), F.monotonically_increasing_id())
+    picked = df.withColumn("_alone", alone).groupBy(*keys, "_alone").agg(
+        F.min(F.struct(first, *others)).alias("_r")
+    )
     flat = picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in [first, *others]])
-    return flat.select(*df.columns).unionByName(without)
+    return flat.select(*df.columns)
 
 
 def staged_batch(cleansed: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Staged, de-duplicated inputs of a build: legs, itineraries, layovers, observations."""
+    # Legs and layovers are hash-partitioned by offer once: the itinerary rollup and the
+    # joins of legs and layovers to their offers then need no further shuffle of them.
+    offer = ["search_id", "departure_token"]
     legs = keep_one(
         staging.stage_flight_legs(cleansed["flights"]),
-        ["search_id", "departure_token", "leg_number"],
+        [*offer, "leg_number"],
         "search_timestamp",
+        partition_by=offer,
+    )
+    lays = keep_one(
+        staging.stage_layovers(cleansed["layovers"]),
+        [*offer, "layover_seq"],
+        "layover_duration",
+        partition_by=offer,
     )
-    lays = staging.stage_layovers(cleansed["layovers"])
-    lays = keep_one(lays, ["search_id", "departure_token", "layover_seq"], "layover_duration")
     observations = staging.stage_price_observations(
         cleansed["price_history"], cleansed["search_parameters"]
     ).distinct()
