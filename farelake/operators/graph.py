@@ -164,3 +164,28 @@ WITH RECURSIVE e AS (
 )
 SELECT airport_id, CAST(min(depth) AS INTEGER) AS min_legs FROM r GROUP BY airport_id
 """
+
+# Reference statement (DuckDB): Bellman-Ford as a recursive query, relaxing every airport
+# once per step for as many steps as there are airports, keeping (minutes, legs) minima.
+SHORTEST_PATHS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT departure_airport_id AS s, arrival_airport_id AS d, min(flight_duration) AS w FROM flights
+  WHERE departure_airport_id IS NOT NULL AND arrival_airport_id IS NOT NULL AND flight_duration > 0
+  GROUP BY ALL
+), n AS (SELECT count(*) AS k FROM (SELECT s FROM e UNION SELECT d FROM e)),
+best(node, minutes, legs, step) AS (
+  SELECT 'CDG', CAST(0 AS BIGINT), 0, 0
+  UNION ALL
+  SELECT node, minutes, legs, step FROM (
+    SELECT node, arg_min(minutes, (minutes, legs)) AS minutes,
+      arg_min(legs, (minutes, legs)) AS legs, any_value(step) + 1 AS step
+    FROM (
+      SELECT b.node, b.minutes, b.legs, b.step FROM best b
+      UNION ALL
+      SELECT e.d, b.minutes + e.w, b.legs + 1, b.step FROM best b JOIN e ON e.s = b.node
+    ) GROUP BY node
+  ) WHERE step <= (SELECT k FROM n)
+)
+SELECT node AS airport_id, minutes AS min_minutes, CAST(legs AS INTEGER) AS legs
+FROM best WHERE step = (SELECT max(step) FROM best) AND node <> 'CDG'
+"""
