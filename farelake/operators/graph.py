@@ -189,3 +189,36 @@ best(node, minutes, legs, step) AS (
 SELECT node AS airport_id, minutes AS min_minutes, CAST(legs AS INTEGER) AS legs
 FROM best WHERE step = (SELECT max(step) FROM best) AND node <> 'CDG'
 """
+
+# Reference statement (DuckDB): the same damped random walk as a recursive query with a
+# fixed 400 rounds (the change per round shrinks by at least the damping factor).
+AIRPORT_RANK_SQL = """
+WITH RECURSIVE legs AS (
+  SELECT DISTINCT * EXCLUDE (arrival_city, "date", "time", search_timestamp) FROM flights
+), nodes AS (
+  SELECT DISTINCT id FROM (SELECT departure_airport_id AS id FROM legs
+    UNION ALL SELECT arrival_airport_id FROM legs) WHERE id IS NOT NULL
+), w AS (
+  SELECT departure_airport_id AS s, arrival_airport_id AS d, count(*) AS c FROM legs
+  WHERE departure_airport_id IS NOT NULL AND arrival_airport_id IS NOT NULL GROUP BY ALL
+), t AS (
+  SELECT s, d, c / sum(c) OVER (PARTITION BY s) AS p FROM w
+), info AS (
+  SELECT id, id IN (SELECT s FROM w) AS has_out, (SELECT count(*) FROM nodes) AS n FROM nodes
+), r(id, score, step) AS (
+  SELECT id, 1.0 / n, 0 FROM info
+  UNION ALL
+  SELECT i.id, 0.15 / i.n + 0.85 * (coalesce(f.inflow, 0) + g.dang / i.n), g.step + 1
+  FROM info i
+  JOIN (
+    SELECT sum(CASE WHEN NOT x.has_out THEN r.score ELSE 0 END) AS dang, any_value(r.step) AS step
+    FROM r JOIN info x ON x.id = r.id
+  ) g ON g.step < 400
+  LEFT JOIN (
+    SELECT t.d, sum(r.score * t.p) AS inflow FROM r JOIN t ON t.s = r.id GROUP BY t.d
+  ) f ON f.d = i.id
+)
+SELECT id AS airport_id, score,
+  CAST(row_number() OVER (ORDER BY score DESC, id) AS INTEGER) AS rank
+FROM r WHERE step = (SELECT max(step) FROM r)
+"""
