@@ -68,7 +68,9 @@ def cut(encoded: DataFrame, ids: str, tokens: int) -> DataFrame:
         )
 
     others = [c for c in encoded.columns if c not in (ids, "_pieces")]
-    return encoded.select(*others, F.transform(starts, piece).alias("_pieces")).select(*others, F.inline("_pieces"))
+    pieces = encoded.select(*others, F.transform(starts, piece).alias("_pieces"))
+    # For a plain inline() Spark would first test for empty arrays, and encode every text twice.
+    return pieces.select(*others, F.inline_outer("_pieces")).where(F.col("piece").isNotNull())
 
 
 def pack(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces: int = GROUP_PIECES) -> DataFrame:
