@@ -139,22 +139,37 @@ def token_spans(spark: SparkSession, definition: str) -> Callable[[Column], Colu
     return spans
 
 
-def decode(spark: SparkSession, definition: str) -> Callable[[Column], Column]:
-    """A function from packed token ids to the bytes they stand for.
+def decode_ids(definition: str, ids: bytes | None) -> bytes:
+    """The bytes that packed ids stand for; part of a text may begin or end within a character."""
+    known = token_bytes(definition)
+    return b"".join([known[i] for i in np.frombuffer(ids or b"", "<u4").tolist()])
 
-    Whole ids give whole texts; a part may begin or end within a character.
-    """
+
+def decode(spark: SparkSession, definition: str) -> Callable[[Column], Column]:
+    """A function from packed token ids to the bytes they stand for."""
     shared = spark.sparkContext.broadcast(definition)
 
     @F.pandas_udf(T.BinaryType())
     def decoded(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in ids:
-            known = token_bytes(shared.value)
-            yield batch.map(lambda x: b"".join([known[i] for i in np.frombuffer(x or b"", "<u4").tolist()]))
+            yield batch.map(lambda x: decode_ids(shared.value, x))
 
     return decoded
 
 
+def encode_and_decode(spark: SparkSession, definition: str) -> Callable[[Column], Column]:
+    """A function from a text column to its packed ids and their bytes, made by one Python worker."""
+    shared = spark.sparkContext.broadcast(definition)
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in texts:
+            ids = batch.map(lambda text: encoder(shared.value).ids(text or ""))
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(lambda x: decode_ids(shared.value, x))})
+
+    return both
+
+
 def tokenizer_folder(folder: str | None) -> str:
     """The folder with vocabulary files; by default the one that TOKENIZER_DIR names."""
     return folder or os.environ["TOKENIZER_DIR"]
@@ -164,10 +179,10 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     """Encode every document with the multilingual byte vocabulary and decode it again."""
     definition = definition_from_ranks(f"{tokenizer_folder(tokenizer_dir)}/byte_bpe_multi_50k.tiktoken")
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    encoded = documents.select("doc_id", encode(spark, definition)("text").alias("ids"))
+    encoded = documents.select("doc_id", encode_and_decode(spark, definition)("text").alias("made"))
     return encoded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(spark, definition)("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length("made.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("made.ids", 256).alias("ids_sha256"),
+        F.sha2("made.decoded", 256).alias("decoded_sha256"),
     )
