@@ -1,11 +1,12 @@
 """Remove passages of 50 bytes or more that an earlier document already has.
 
-Every 50-byte string is filed under one of its 20-byte grams, the one with the smallest hash, so
-equal strings are always filed under the same gram. Grams that occur in one document only are
-set aside first. The rest form the initial buckets: the surroundings of each gram meet in one
-task, where bucket-pointer refinement tells the 50-byte strings apart. It sorts positions by
-their first bytes, then by their bucket together with the bucket of the position where the
-compared part ends, which doubles the compared length each time, up to 50 bytes.
+Every 50-byte string is filed under 32 of its own bytes, so equal strings are always filed under
+the same ones: its 14-byte part with the smallest hash picks them, together with the 18 bytes
+after or before it, whichever the string has. Bytes that one document only files strings under are
+set aside first. The others form the initial buckets: their surroundings meet in one task, where
+bucket-pointer refinement tells the 50-byte strings apart. It sorts positions by their first
+bytes, then by their bucket together with the bucket of the position where the compared part
+ends, which doubles the compared length each time, up to 50 bytes.
 
 Texts are compared as UTF-8 bytes, within documents only, and as they are before any removal. A
 null text is empty. Copies of a whole earlier document are recognised by their SHA-256. Rows
@@ -24,47 +25,52 @@ from pyspark.sql import types as T
 
 from farelake.session import checkpoint_root
 
-LENGTH, GRAM = 50, 20
+LENGTH, PART, KEY = 50, 14, 32
 # Bytes of surroundings that are refined at once, and of a long text that are hashed at once.
 BATCH_BYTES = 1_000_000
+BATCH_ROWS = 20_000
 SLICE_BYTES = 1_000_000
 PLACE_BITS = np.uint64((1 << 20) - 1)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BYTE_HASH = np.random.default_rng(0).integers(0, 1 << 63, 256, dtype=np.uint64)
 
 
-def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``GRAM`` bytes from each position on, built from hashes of 1, 2, 4, ... bytes."""
+def byte_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of so many bytes from each position on, built from hashes of 1, 2, 4, ... bytes."""
     join = lambda left, right: (left * MULTIPLIER) ^ (left >> np.uint64(31)) ^ right
-    part, whole, done, size = BYTE_HASH[data], None, 0, 1
-    last = len(data) - GRAM + 1
-    while size <= GRAM:
-        if GRAM & size:
-            own = part[done : done + last]
+    part, whole, done, length = BYTE_HASH[data], None, 0, 1
+    count = len(data) - size + 1
+    while True:
+        if size & length:
+            own = part[done : done + count]
             whole = own if whole is None else join(whole, own)
-            done += size
-        part = join(part[:-size], part[size:])
-        size *= 2
-    return whole * MULTIPLIER
+            done += length
+        if done == size:
+            return whole * MULTIPLIER
+        part = join(part[:-length], part[length:])
+        length *= 2
 
 
 def filed(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of strings filed under the same gram: first and last start, and the gram's hash."""
-    firsts, lasts, grams = [], [], []
+    """Runs of strings filed under the same bytes: first and last start, and the bytes' hash."""
+    firsts, lasts, keys = [], [], []
     for at in range(0, len(data) - LENGTH + 1, SLICE_BYTES):
-        hashes = gram_hashes(data[at : at + SLICE_BYTES + LENGTH - 1])
-        least, size, reach = (hashes & ~PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64), 1, LENGTH - GRAM + 1
+        piece = data[at : at + SLICE_BYTES + LENGTH - 1]
+        hashes = byte_hashes(piece, PART)
+        least, size, reach = (hashes & ~PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64), 1, LENGTH - PART + 1
         while size * 2 <= reach:
             least, size = np.minimum(least[:-size], least[size:]), size * 2
         least = np.minimum(least[: len(hashes) - reach + 1], least[reach - size :])
         place = (least & PLACE_BITS).astype(np.int64)
+        room = np.arange(len(place)) + LENGTH - KEY >= place  # for the bytes after the part
+        place -= np.where(room, 0, KEY - PART)
         first = np.flatnonzero(np.diff(place, prepend=-1))
         firsts.append(first + at)
         lasts.append(np.append(first[1:], len(place)) - 1 + at)
-        grams.append(hashes[place[first]].view(np.int64))
+        keys.append(byte_hashes(piece, KEY)[place[first]].view(np.int64))
     if not firsts:
         return (np.empty(0, np.int64),) * 3
-    return np.concatenate(firsts), np.concatenate(lasts), np.concatenate(grams)
+    return np.concatenate(firsts), np.concatenate(lasts), np.concatenate(keys)
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -72,7 +78,7 @@ def _bytes(text: str | None) -> np.ndarray:
 
 
 def shared_grams(documents: DataFrame) -> DataFrame:
-    """Per document the grams that other documents have too."""
+    """Per document the hashes of bytes that other documents file strings under too."""
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -123,14 +129,19 @@ def repeated_spans(documents: DataFrame, grams: DataFrame) -> DataFrame:
     """Byte spans of each document that smaller documents have; they may overlap."""
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["gram", "doc_id", "start", "context"]
         for batch in batches:
+            batch, rows = batch[batch["grams"].notna()], []
             for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["grams"]):
                 data = (text or "").encode()
                 first, last, gram = filed(np.frombuffer(data, np.uint8))
                 keep = np.isin(gram, shared)
-                first, last = first[keep], last[keep]
-                contexts = [data[a : b + LENGTH] for a, b in zip(first.tolist(), last.tolist())]
-                yield pd.DataFrame({"gram": gram[keep], "doc_id": doc_id, "start": first, "context": contexts})
+                places = zip(gram[keep].tolist(), first[keep].tolist(), last[keep].tolist())
+                rows += [(key, doc_id, a, data[a : b + LENGTH]) for key, a, b in places]
+                if len(rows) > BATCH_ROWS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+            yield pd.DataFrame(rows, columns=columns)
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, held, now, seen = [], 0, None, {}
@@ -155,7 +166,8 @@ def repeated_spans(documents: DataFrame, grams: DataFrame) -> DataFrame:
             waiting += [(d, at, c) for c, places in seen.items() for d, at in places]
         yield pd.DataFrame(_repeated(waiting) if waiting else [], columns=["doc_id", "start", "end"], dtype="int64")
 
-    rows = documents.join(grams, "doc_id").mapInPandas(
+    # A left join, so that its shuffle of the texts is the same as that of the final join.
+    rows = documents.join(grams, "doc_id", "left").mapInPandas(
         surroundings, "gram long, doc_id long, start long, context binary"
     )
     rows = rows.repartition("gram").sortWithinPartitions("gram", "doc_id", "start")
@@ -186,7 +198,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     copies = digests.join(firsts, "digest").where("doc_id > first").select(
         "doc_id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end")
     ).checkpoint()
-    grams = shared_grams(documents).join(copies.select("doc_id"), "doc_id", "left_anti").checkpoint()
+    grams = shared_grams(documents).join(copies.select("doc_id"), "doc_id", "left_anti")
     spans = repeated_spans(documents, grams).union(copies).groupBy("doc_id").agg(
         F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends")
     )
