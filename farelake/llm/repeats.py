@@ -26,11 +26,14 @@ from pyspark.sql import types as T
 from farelake.session import checkpoint_root
 
 LENGTH, PART, KEY = 50, 14, 32
+COMPARED = LENGTH - KEY + 8
 # Bytes of surroundings that are refined at once, and of a long text that are hashed at once.
 BATCH_BYTES = 1_000_000
 BATCH_ROWS = 20_000
 SLICE_BYTES = 1_000_000
 PLACE_BITS = np.uint64((1 << 20) - 1)
+# Bits of a hash that tell which bytes are shared: a chance match only costs a comparison.
+SHORT = np.int64((1 << 48) - 1)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BYTE_HASH = np.random.default_rng(0).integers(0, 1 << 63, 256, dtype=np.uint64)
 
@@ -51,9 +54,9 @@ def byte_hashes(data: np.ndarray, size: int) -> np.ndarray:
         length *= 2
 
 
-def filed(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of strings filed under the same bytes: first and last start, and the bytes' hash."""
-    firsts, lasts, keys = [], [], []
+def filed(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings filed under the same bytes: first and last start, the bytes' place and hash."""
+    firsts, lasts, places, keys = [], [], [], []
     for at in range(0, len(data) - LENGTH + 1, SLICE_BYTES):
         piece = data[at : at + SLICE_BYTES + LENGTH - 1]
         hashes = byte_hashes(piece, PART)
@@ -67,77 +70,81 @@ def filed(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         first = np.flatnonzero(np.diff(place, prepend=-1))
         firsts.append(first + at)
         lasts.append(np.append(first[1:], len(place)) - 1 + at)
+        places.append(place[first] + at)
         keys.append(byte_hashes(piece, KEY)[place[first]].view(np.int64))
     if not firsts:
-        return (np.empty(0, np.int64),) * 3
-    return np.concatenate(firsts), np.concatenate(lasts), np.concatenate(keys)
+        return (np.empty(0, np.int64),) * 4
+    return tuple(map(np.concatenate, (firsts, lasts, places, keys)))
 
 
 def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode(), np.uint8)
 
 
-def shared_grams(documents: DataFrame) -> DataFrame:
+def shared_keys(documents: DataFrame) -> DataFrame:
     """Per document the hashes of bytes that other documents file strings under too."""
 
-    def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(filed(_bytes(text))[2]) for text in batch["text"]]
+            found = [np.unique(filed(_bytes(text))[3] & SHORT) for text in batch["text"]]
             ids = np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in found])
-            yield pd.DataFrame({"doc_id": ids, "gram": np.concatenate([np.empty(0, np.int64), *found])})
+            yield pd.DataFrame({"doc_id": ids, "key": np.concatenate([np.empty(0, np.int64), *found])})
 
-    rows = documents.select("doc_id", "text").mapInPandas(grams, "doc_id long, gram long")
-    same = Window.partitionBy("gram")
-    rows = rows.select("doc_id", "gram", (F.min("doc_id").over(same) < F.max("doc_id").over(same)).alias("shared"))
-    return rows.where("shared").groupBy("doc_id").agg(F.collect_list("gram").alias("grams"))
+    rows = documents.select("doc_id", "text").mapInPandas(hashed, "doc_id long, key long")
+    same = Window.partitionBy("key")
+    rows = rows.select("doc_id", "key", (F.min("doc_id").over(same) < F.max("doc_id").over(same)).alias("shared"))
+    return rows.where("shared").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
 
 def string_buckets(data: np.ndarray) -> np.ndarray:
-    """A number for each position, equal where the next ``LENGTH`` bytes are equal."""
-    data = np.append(data, np.zeros(LENGTH, np.uint8)).astype(np.uint64)
+    """A number for each position, equal where the next ``COMPARED`` bytes are equal."""
+    data = np.append(data, np.zeros(COMPARED, np.uint8)).astype(np.uint64)
     keys = np.zeros(len(data) - 7, np.uint64)
     for i in range(8):
         keys = (keys << np.uint64(8)) | data[i : i + len(keys)]
     compared = 8
     while True:
         bucket = np.unique(keys, return_inverse=True)[1]
-        if compared == LENGTH:
+        if compared == COMPARED:
             return bucket
-        step = min(compared, LENGTH - compared)
+        step = min(compared, COMPARED - compared)
         keys = bucket[:-step] * len(bucket) + bucket[step:]
         compared += step
 
 
-def _repeated(rows: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
-    """Spans (document, start, end) of strings that a smaller document among the rows has."""
-    sizes = np.array([len(context) for _, _, context in rows])
-    begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    row = np.repeat(np.arange(len(rows)), sizes - LENGTH + 1)
-    start = np.arange(len(row)) - np.repeat(np.cumsum(sizes - LENGTH + 1) - (sizes - LENGTH + 1), sizes - LENGTH + 1)
-    bucket = string_buckets(np.frombuffer(b"".join(context for _, _, context in rows), np.uint8))[begins[row] + start]
-    ids = np.array([doc_id for doc_id, _, _ in rows])[row]
+def _repeated(rows: list[tuple[int, int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
+    """Spans (document, start, end) of strings that a smaller document among the rows has.
+
+    In the compared texts the hash of the bytes that strings are filed under stands for them.
+    """
+    texts = [x[1 : x[0] + 1] + key.to_bytes(8, "little", signed=True) + x[x[0] + 1 :] for key, _, _, x in rows]
+    sizes = np.array([len(text) for text in texts])
+    begins, strings = np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes - COMPARED + 1
+    row = np.repeat(np.arange(len(rows)), strings)
+    start = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
+    bucket = string_buckets(np.frombuffer(b"".join(texts), np.uint8))[begins[row] + start]
+    ids = np.array([doc_id for _, doc_id, _, _ in rows])[row]
     least = np.full(bucket.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, bucket, ids)
     hits = np.flatnonzero(least[bucket] < ids)
     breaks = np.flatnonzero((np.diff(hits) > 1) | (np.diff(row[hits]) > 0)) + 1
     for run in np.split(hits, breaks) if len(hits) else []:
-        doc_id, at, _ = rows[row[run[0]]]
+        _, doc_id, at, _ = rows[row[run[0]]]
         yield doc_id, int(at + start[run[0]]), int(at + start[run[-1]] + LENGTH)
 
 
-def repeated_spans(documents: DataFrame, grams: DataFrame) -> DataFrame:
+def repeated_spans(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """Byte spans of each document that smaller documents have; they may overlap."""
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["gram", "doc_id", "start", "context"]
+        columns = ["key", "doc_id", "start", "context"]
         for batch in batches:
-            batch, rows = batch[batch["grams"].notna()], []
-            for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["grams"]):
+            batch, rows = batch[batch["keys"].notna()], []
+            for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["keys"]):
                 data = (text or "").encode()
-                first, last, gram = filed(np.frombuffer(data, np.uint8))
-                keep = np.isin(gram, shared)
-                places = zip(gram[keep].tolist(), first[keep].tolist(), last[keep].tolist())
-                rows += [(key, doc_id, a, data[a : b + LENGTH]) for key, a, b in places]
+                runs = np.stack(filed(np.frombuffer(data, np.uint8)), axis=1)
+                for a, b, at, key in runs[np.isin(runs[:, 3] & SHORT, shared)].tolist():
+                    rows.append((key, doc_id, a, bytes([at - a]) + data[a:at] + data[at + KEY : b + LENGTH]))
                 if len(rows) > BATCH_ROWS:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
@@ -147,30 +154,30 @@ def repeated_spans(documents: DataFrame, grams: DataFrame) -> DataFrame:
         waiting, held, now, seen = [], 0, None, {}
         for batch in batches:
             spans = []
-            for gram, doc_id, start, context in zip(*(batch[c].tolist() for c in batch.columns)):
-                if gram != now:
+            for key, doc_id, start, context in zip(*(batch[c].tolist() for c in batch.columns)):
+                if key != now:
                     if len(seen) > 1:
-                        waiting += [(d, at, c) for c, places in seen.items() for d, at in places]
+                        waiting += [(now, d, at, c) for c, places in seen.items() for d, at in places]
                         held += sum(map(len, seen))
                     if held > BATCH_BYTES:
                         spans += _repeated(waiting)
                         waiting, held = [], 0
-                    now, seen = gram, {}
+                    now, seen = key, {}
                 places = seen.setdefault(context, [])
                 if places and places[0][0] < doc_id:  # rows come by document, so all of it is repeated
-                    spans.append((doc_id, start, start + len(context)))
+                    spans.append((doc_id, start, start + len(context) - 1 + KEY))
                 else:
                     places.append((doc_id, start))
             yield pd.DataFrame(spans, columns=["doc_id", "start", "end"], dtype="int64")
         if len(seen) > 1:
-            waiting += [(d, at, c) for c, places in seen.items() for d, at in places]
+            waiting += [(now, d, at, c) for c, places in seen.items() for d, at in places]
         yield pd.DataFrame(_repeated(waiting) if waiting else [], columns=["doc_id", "start", "end"], dtype="int64")
 
     # A left join, so that its shuffle of the texts is the same as that of the final join.
-    rows = documents.join(grams, "doc_id", "left").mapInPandas(
-        surroundings, "gram long, doc_id long, start long, context binary"
+    rows = documents.join(keys, "doc_id", "left").mapInPandas(
+        surroundings, "key long, doc_id long, start long, context binary"
     )
-    rows = rows.repartition("gram").sortWithinPartitions("gram", "doc_id", "start")
+    rows = rows.repartition("key").sortWithinPartitions("key", "doc_id", "start")
     return rows.mapInPandas(compared, "doc_id long, start long, end long")
 
 
@@ -198,8 +205,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     copies = digests.join(firsts, "digest").where("doc_id > first").select(
         "doc_id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end")
     ).checkpoint()
-    grams = shared_grams(documents).join(copies.select("doc_id"), "doc_id", "left_anti")
-    spans = repeated_spans(documents, grams).union(copies).groupBy("doc_id").agg(
+    keys = shared_keys(documents.join(copies.select("doc_id"), "doc_id", "left_anti"))
+    spans = repeated_spans(documents, keys).union(copies).groupBy("doc_id").agg(
         F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends")
     )
     found = _without("text", "_starts", "_ends").alias("_found")
