@@ -29,12 +29,15 @@ def file_stream(
     spark: SparkSession, source: str, table: str, max_files: int | None = None,
     file_glob: str | None = None,
 ) -> DataFrame:
-    """A stream of the Parquet files of ``source`` read with the schema of ``table``."""
+    """A stream of the Parquet files of ``source`` read with the schema of ``table``.
+
+    ``file_glob`` names one table in the folder, stored as a single file or as a folder of parts.
+    """
     reader = spark.readStream.schema(table_schema(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    if file_glob:  # as a pattern, a path may match a file or a folder
+        source = f"{source}/{file_glob[:-1]}[{file_glob[-1]}]"
     return reader.parquet(source)
 
 

@@ -122,16 +122,24 @@ def test_batches_one_at_a_time_equal_one_rebuild(spark, sf0001, tmp_folder):
     assert inc["bridge_itinerary_layover"].count() == full["bridge_itinerary_layover"].count()
 
 
-def test_window_rollup_equals_aggregate_rollup(spark, sf001):
-    from farelake import runs
+def test_itinerary_rollup_of_hand_written_legs(spark):
     from farelake.operators import staging
 
-    legs = runs.stage_flight_legs(spark, sf001).where("departure_token IS NOT NULL").dropDuplicates(
-        ["search_id", "departure_token", "leg_number"]
+    legs = spark.createDataFrame(
+        [("s", "t", 1, "IST", "NSI", "B"), ("s", "t", 0, "CDG", "IST", "A"), ("s", "u", 0, "CDG", "NSI", "C")],
+        "search_id string, departure_token string, leg_number int, departure_airport_id string, "
+        "arrival_airport_id string, airline string",
     )
-    a = staging.stage_itineraries(legs)
-    b = staging.stage_itineraries_windowed(legs).select(*a.columns)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    others = {
+        "trip_type": "string", "flight_type": "string", "total_itinerary_duration": "long", "price_euros": "double",
+        "itinerary_price": "long", "departure_airport_name": "string", "departure_datetime": "timestamp",
+        "arrival_airport_name": "string", "arrival_datetime": "timestamp", "travel_class": "string",
+        "search_timestamp": "timestamp",
+    }
+    legs = legs.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in others.items()))
+    rows = staging.stage_itineraries(legs).collect()
+    found = {(r.departure_token, r.origin_airport_id, r.dest_airport_id, r.airline_name, r.stops_count) for r in rows}
+    assert found == {("t", "CDG", "NSI", "A", 1), ("u", "CDG", "NSI", "C", 0)}
 
 
 def test_connection_airports_optional(spark):
