@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 ORDER = 4
 DISCOUNT = 0.75
+# Letters that a text in an unknown script may use; each is equally likely where nothing is known.
+ALPHABET = 1000
 # Bounds of the sample: labelled documents per language, and characters of each of them.
 SAMPLE_DOCUMENTS = 500
 SAMPLE_CHARS = 20_000
@@ -118,7 +120,7 @@ def kneser_ney(counts: pd.DataFrame, languages: list[str]) -> Models:
     codes = np.array([[ord(c) for c in gram] for gram in counts["gram"]], np.uint32).reshape(-1, ORDER)
     language = counts["lang"].map({name: i for i, name in enumerate(languages)}).to_numpy()
     times = counts["count"].to_numpy(float)
-    uniform = 1.0 / (len(np.unique(codes)) + 1)
+    uniform = 1.0 / ALPHABET
     levels = []
     for n in range(ORDER, 0, -1):  # below the longest, sequences count once per character before them
         grams, at = np.unique(codes, axis=0, return_inverse=True)
