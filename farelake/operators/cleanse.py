@@ -89,12 +89,10 @@ def tagged_itineraries(
     """
 
     def tag(name: str, label: str) -> Column:
+        # Zipping the fields' own lists lets the scan leave the other fields out.
+        items = F.arrays_zip(*[F.col(f"{name}.{f}") for f in fields])
         return F.transform(
-            F.coalesce(F.col(name), F.array()),
-            lambda it: F.struct(
-                F.lit(label).alias("flight_type"),
-                F.struct(*[it[f].alias(f) for f in fields]).alias("it"),
-            ),
+            F.coalesce(items, F.array()), lambda it: F.struct(F.lit(label).alias("flight_type"), it.alias("it"))
         )
 
     both = F.concat(tag("best_flights", "best"), tag("other_flights", "other"))

@@ -88,65 +88,41 @@ def shortest_flying_time(flights: DataFrame, origin: str = "CDG") -> DataFrame:
             return best.where(F.col("airport_id") != origin)
 
 
-def airport_rank(
-    flights: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 200,
-) -> DataFrame:
+ROUNDS_PER_CHECK = 10
+
+
+def airport_rank(flights: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """Damped random-walk (PageRank) score of airports, edges weighted by leg counts.
 
-    Rank mass of airports without out-edges is spread evenly over all airports. Iterates
-    until the largest change of a score is below ``tol``. Each round is one join and one
-    aggregation; one small action per round reads the change and the next round's
-    dangling mass together. The ranks are checkpointed every round: each round reads the
-    previous ranks twice, so an uncut plan would double in size per round.
+    The mass that every airport gets alike (the damped part and what airports without departures
+    spread evenly) only scales the scores, so each round computes 1 + damping * inflow and the
+    sum is divided out at the end. Starting from 1, scores only grow; rounds go on until their
+    sum grows by less than ``tol`` of itself, which is read every ``ROUNDS_PER_CHECK`` rounds.
     """
-    spark = flights.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(flights.sparkSession)
     legs = distinct_legs(flights)
-    nodes = (
-        legs.select(F.explode(F.array("departure_airport_id", "arrival_airport_id")).alias("id"))
-        .where(F.col("id").isNotNull())
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    n = nodes.count()
+    ends = F.explode(F.array("departure_airport_id", "arrival_airport_id")).alias("id")
+    nodes = legs.select(ends).where(F.col("id").isNotNull()).distinct().checkpoint()
     weights = (
         legs.where(F.col("departure_airport_id").isNotNull() & F.col("arrival_airport_id").isNotNull())
         .groupBy(F.col("departure_airport_id").alias("src"), F.col("arrival_airport_id").alias("dst"))
         .agg(F.count(F.lit(1)).alias("w"))
     )
-    out_w = weights.groupBy("src").agg(F.sum("w").alias("out"))
-    trans = weights.join(out_w, "src").select(
-        "src", "dst", (F.col("w") / F.col("out")).alias("p")
-    ).checkpoint(eager=True)
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    rank = nodes.withColumn("r", F.lit(1.0 / n)).join(has_out, "id", "left").select(
-        "id", "r", F.coalesce("has_out", F.lit(False)).alias("has_out")
-    ).checkpoint(eager=True)
-    dangling = rank.where(~F.col("has_out")).agg(F.sum("r")).first()[0] or 0.0
-    for _ in range(max_iter):
-        flow = rank.join(trans, rank["id"] == trans["src"]).groupBy(F.col("dst").alias("id")).agg(
-            F.sum(F.col("r") * F.col("p")).alias("inflow")
-        )
-        base = (1.0 - damping) / n + damping * dangling / n
-        nxt = rank.join(flow, "id", "left").select(
-            "id",
-            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("r"),
-            "has_out",
-            F.col("r").alias("_old"),
-        )
-        nxt = nxt.checkpoint(eager=True)
-        stats = nxt.agg(
-            F.max(F.abs(F.col("r") - F.col("_old"))).alias("d"),
-            F.sum(F.when(~F.col("has_out"), F.col("r")).otherwise(0.0)).alias("s"),
-        ).first()
-        rank = nxt.drop("_old")
-        dangling = stats["s"] or 0.0
-        if (stats["d"] or 0.0) < tol:
-            break
-    order = Window.orderBy(F.desc("r"), F.asc("id"))
-    return rank.select(
-        F.col("id").alias("airport_id"), F.col("r").alias("score"),
-        F.row_number().over(order).cast("int").alias("rank"),
+    leaving = weights.groupBy("src").agg(F.sum("w").alias("leaving"))
+    shares = weights.join(leaving, "src").select("src", "dst", (F.col("w") / F.col("leaving")).alias("p")).checkpoint()
+    scores, total, before = nodes.withColumn("x", F.lit(1.0)), 0.0, None
+    while before is None or total - before > tol * total:
+        for _ in range(ROUNDS_PER_CHECK):
+            inflow = scores.join(shares, F.col("id") == F.col("src")).groupBy(F.col("dst").alias("id")).agg(
+                F.sum(F.col("x") * F.col("p")).alias("inflow")
+            )
+            grown = F.lit(1.0) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))
+            scores = nodes.join(inflow, "id", "left").select("id", grown.alias("x"))
+        scores = scores.checkpoint()
+        before, total = total, scores.agg(F.sum("x")).first()[0] or 0.0
+    order = Window.orderBy(F.desc("score"), F.asc("airport_id"))
+    return scores.select(F.col("id").alias("airport_id"), (F.col("x") / F.lit(total)).alias("score")).withColumn(
+        "rank", F.row_number().over(order).cast("int")
     )
 
 

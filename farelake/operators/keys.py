@@ -43,10 +43,9 @@ def with_surrogate_key(df: DataFrame, key: str, start: int = 0) -> DataFrame:
     for p in range(max(counts, default=-1) + 1):
         offsets.append(running)
         running += counts.get(p, 0)
-    offset_of = F.element_at(
-        F.array(*[F.lit(o).cast("bigint") for o in offsets]) if offsets else F.array(F.lit(0).cast("bigint")),
-        pid + 1,
-    )
+    # As one text, so that the plan stays small with very many partitions.
+    texts = F.split(F.lit(",".join(map(str, offsets or [0]))), ",")
+    offset_of = F.element_at(texts.cast("array<bigint>"), pid + 1)
     in_part: Column = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
     keyed = base.withColumn(key, (F.lit(start) + offset_of + in_part + F.lit(1)).cast("bigint"))
     cols = [key] + [c for c in df.columns if c != key]

@@ -3,57 +3,50 @@
 A run appends each table as Snappy Parquet under ``<out>/<table>/arrival_city=/date=/time=``
 and never rewrites earlier runs. Row counts are taken with ``observe`` while the data is
 written, so each table is computed exactly once. One failed write does not stop the others.
+
+A backfill writes every attempt under ``<out>/<table>/attempt=`` and publishes it once all five
+tables are complete; ``backfilled`` reads the published attempts only.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farelake import schemas
 from farelake.functions.columns import ntz_lit, slot_from_labels
 from farelake.operators import cleanse
+from farelake.plans import pointers
 from farelake.session import work_folder
-from farelake.sources.tables import ensure_table, read_path, read_table
+from farelake.sources.tables import read_path, read_table, table_schema
 
 STATUS_SCHEMA = "table_name string, row_count bigint, status string"
 
 
-# Backfills write the metadata last: a search counts as cleansed only once all its
-# tables are written, so a stopped backfill redoes exactly the searches it had not finished.
-METADATA_LAST = ("flights", "layovers", "price_history", "search_parameters", "search_metadata")
-
-
-def write_cleansed(
-    tables: dict[str, DataFrame], out: str, replace_run: bool = False,
-    order: tuple[str, ...] = schemas.CLEANSED_TABLES,
-) -> list[tuple[str, int, str]]:
-    """Write each table under ``out``; returns (table, rows written, status) per table.
+def write_cleansed(tables: dict[str, DataFrame], out: str, within: str = "") -> list[tuple[str, int, str]]:
+    """Append each table under ``<out>/<table>/<within>``.
 
-    Tables are appended. With ``replace_run`` the partitions of this run (its own date and
-    time labels) are overwritten instead, so repeating a run replaces its earlier attempt
-    and leaves other runs alone.
+    Returns (table, rows written, status) per table.
     """
     results = []
-    for name in order:
+    for name in schemas.CLEANSED_TABLES:
         df = tables[name]
         obs = Observation(f"rows_{name}")
         try:
             # Rebalancing on the labels lets adaptive execution write one file per partition
             # for small partitions and split a large (skewed) partition over several files.
-            writer = (
+            (
                 df.observe(obs, F.count(F.lit(1)).alias("n"))
                 .hint("rebalance", *schemas.LABELS)
-                .write.option("compression", "snappy")
+                .write.mode("append")
+                .option("compression", "snappy")
                 .partitionBy(*schemas.LABELS)
+                .parquet(f"{out.rstrip('/')}/{name}/{within}")
             )
-            if replace_run:
-                writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            else:
-                writer = writer.mode("append")
-            writer.parquet(f"{out.rstrip('/')}/{name}")
             results.append((name, int(obs.get["n"]), "written"))
         except Exception:
             # One failed table must not stop the others; its status says so.
@@ -178,6 +171,17 @@ def due_responses(
     return in_range.join(done, in_range["search_metadata.id"] == done["_sid"], "left_anti")
 
 
+def backfilled(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """Table ``name`` as the complete backfills into ``out`` wrote it."""
+    root = out.rstrip("/")
+    done = pointers.published(spark, f"{root}/_attempts", "attempt string")
+    if done is None:
+        return spark.createDataFrame([], table_schema(name))
+    schema = T.StructType([*table_schema(name).fields, T.StructField("attempt", T.StringType())])
+    rows = spark.read.schema(schema).parquet(f"{root}/{name}")
+    return rows.join(done.select("attempt"), "attempt", "left_semi").drop("attempt")
+
+
 def backfill(
     spark: SparkSession, responses: DataFrame, out: str, slot_from: datetime, slot_to: datetime,
     run_ts: datetime, earlier_metadata: DataFrame | None = None,
@@ -185,25 +189,21 @@ def backfill(
     """Cleanse the due responses of a slot range into ``out``; returns rows added per table.
 
     Searches count as cleansed when they appear in ``earlier_metadata`` (metadata written
-    by other runs) or in the metadata already under ``out`` (an earlier attempt of this
-    backfill, whose metadata is written last).
+    by other runs) or in a complete backfill into ``out``. If a table cannot be written, the
+    attempt stays unpublished and an error is raised, so the next one redoes all its searches.
     """
     done = spark.createDataFrame([], "search_id string")
     if earlier_metadata is not None:
         done = done.unionByName(earlier_metadata.select("search_id"))
-    meta_path = f"{out.rstrip('/')}/search_metadata"
-    # An empty append makes the folder exist on a first run, so it can always be read.
-    ensure_table(spark, meta_path, "search_id string")
-    mine = read_path(spark, meta_path, "search_metadata")
-    done = done.unionByName(mine.select("search_id"))
+    done = done.unionByName(backfilled(spark, out, "search_metadata").select("search_id"))
     due = due_responses(responses, done, slot_from, slot_to)
-    rows = write_cleansed(
-        cleanse.cleansed_tables(due, run_ts), out, replace_run=True, order=METADATA_LAST
-    )
-    by_name = {n: c for n, c, _ in rows}
-    return spark.createDataFrame(
-        [(n, by_name[n]) for n in schemas.CLEANSED_TABLES], "table_name string, row_count bigint"
-    )
+    attempt = uuid.uuid4().hex
+    rows = write_cleansed(cleanse.cleansed_tables(due, run_ts), out, f"attempt={attempt}")
+    failed = [name for name, _, status in rows if status == "failed"]
+    if failed:
+        raise RuntimeError(f"backfill not published, these tables could not be written: {', '.join(failed)}")
+    pointers.publish(spark, f"{out.rstrip('/')}/_attempts", "attempt string", attempt)
+    return spark.createDataFrame([(name, n) for name, n, _ in rows], "table_name string, row_count bigint")
 
 
 def backfill_cleanse_range(

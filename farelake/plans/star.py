@@ -2,9 +2,9 @@
 
 A build reads the cleansed tables, removes reload repeats, merges the dimensions, loads
 offers (with their keys) and then the facts that depend on them. A store keeps facts as
-append-only loads and each state's dimensions in a folder of their own; a pointer names
-the current state and its loads and is replaced only once everything is written, so
-readers never see a half-written state and a failed build leaves the previous one in place.
+append-only loads and each state's dimensions in a folder of their own. A state is published
+with the loads it is made of only once everything is written, and nothing published is ever
+deleted, so a build that stops at any moment leaves the previous state in place.
 """
 
 from __future__ import annotations
@@ -20,10 +20,15 @@ from pyspark.sql import types as T
 from farelake import schemas
 from farelake.operators import dimensions as dim
 from farelake.operators import facts, reports, staging
-from farelake.sources.tables import read_table
+from farelake.plans import pointers
+from farelake.sources.tables import read_if_stored, read_table
 
 DEFAULT_RUN_TS = datetime(2025, 9, 1, 8, 30)
 SOURCE_TABLES = ("search_parameters", "price_history", "flights", "layovers")
+FACT_TABLES = ("fact_itinerary_offer", "fact_flight_leg", "bridge_itinerary_layover", "fact_price_snapshot")
+# Tables in load order: dimensions before facts, offers before the facts that use them.
+LOAD_ORDER = schemas.STAR_TABLES
+DIMENSION_TABLES = tuple(n for n in LOAD_ORDER if n not in FACT_TABLES)
 
 
 def read_cleansed_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -53,6 +58,17 @@ def keep_one(
     return flat.select(*df.columns)
 
 
+def staged_tables(cleansed: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Staged inputs of a build as they are, repeats of reloaded searches included."""
+    legs = staging.stage_flight_legs(cleansed["flights"])
+    return {
+        "legs": legs,
+        "itineraries": staging.stage_itineraries(legs),
+        "layovers": staging.stage_layovers(cleansed["layovers"]),
+        "observations": staging.stage_price_observations(cleansed["price_history"], cleansed["search_parameters"]),
+    }
+
+
 def staged_batch(cleansed: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Staged, de-duplicated inputs of a build: legs, itineraries, layovers, observations."""
     # Legs and layovers are hash-partitioned by offer once: the itinerary rollup and the
@@ -83,40 +99,40 @@ def staged_batch(cleansed: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def build_dimensions(
     spark: SparkSession, batch: dict[str, DataFrame], run_ts: datetime,
-    previous: dict[str, DataFrame] | None = None,
+    previous: dict[str, DataFrame] | None = None, wanted: tuple[str, ...] = DIMENSION_TABLES,
 ) -> dict[str, DataFrame]:
     prev = previous or {}
-    return {
-        "dim_date": prev.get("dim_date") if "dim_date" in prev else dim.dim_date(spark),
-        "dim_time": prev.get("dim_time") if "dim_time" in prev else dim.dim_time(spark),
-        "dim_airport": dim.merge_dim_airport(prev.get("dim_airport"), batch["itineraries"], run_ts),
-        "dim_airline": dim.merge_dim_airline(prev.get("dim_airline"), batch["itineraries"], run_ts),
-        "dim_aircraft": dim.merge_dim_aircraft(prev.get("dim_aircraft"), batch["legs"]),
-        "dim_cabin": dim.merge_dim_cabin(prev.get("dim_cabin"), batch["legs"]),
-        "dim_search": dim.upsert_dim_search(
-            prev.get("dim_search"), staging.first_seen_per_search(batch["observations"])
-        ),
+    makers = {
+        "dim_date": lambda old: dim.dim_date(spark) if old is None else old,
+        "dim_time": lambda old: dim.dim_time(spark) if old is None else old,
+        "dim_airport": lambda old: dim.merge_dim_airport(old, batch["itineraries"], run_ts),
+        "dim_airline": lambda old: dim.merge_dim_airline(old, batch["itineraries"], run_ts),
+        "dim_aircraft": lambda old: dim.merge_dim_aircraft(old, batch["legs"]),
+        "dim_cabin": lambda old: dim.merge_dim_cabin(old, batch["legs"]),
+        "dim_search": lambda old: dim.upsert_dim_search(old, staging.first_seen_per_search(batch["observations"])),
     }
-
-
-FACT_TABLES = ("fact_itinerary_offer", "fact_flight_leg", "bridge_itinerary_layover", "fact_price_snapshot")
+    return {name: makers[name](prev.get(name)) for name in wanted}
 
 
 def build_update(
     spark: SparkSession, cleansed: dict[str, DataFrame], run_ts: datetime = DEFAULT_RUN_TS,
     previous: dict[str, DataFrame] | None = None, drop_empty: bool = False,
-    facts_wanted: tuple[str, ...] = FACT_TABLES,
+    facts_wanted: tuple[str, ...] = FACT_TABLES, dims_wanted: tuple[str, ...] = DIMENSION_TABLES,
+    keep_repeats: bool = False,
 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """Next dimensions and the new fact rows of one cleansed batch.
 
     With no ``previous`` state this is a full rebuild. Otherwise dimensions merge against
     the previous ones and facts are loaded only for offers whose (search_id,
     departure_token) is new (NULL tokens compared as equal), so a replayed batch adds nothing.
+    Facts have NULL keys for dimensions that are not wanted. ``keep_repeats`` loads the staged
+    rows as they are, with those of searches that were cleansed more than once.
     """
     # The staged batch feeds every dimension and fact; it is deterministic, so a lost
     # cached block is simply recomputed.
-    batch = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in staged_batch(cleansed).items()}
-    dims = build_dimensions(spark, batch, run_ts, previous)
+    staged = staged_tables(cleansed) if keep_repeats else staged_batch(cleansed)
+    batch = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in staged.items()}
+    dims = build_dimensions(spark, batch, run_ts, previous, dims_wanted)
     prev = previous or {}
     itineraries = batch["itineraries"]
     old_offers = prev.get("fact_itinerary_offer")
@@ -137,25 +153,28 @@ def build_update(
             batch["legs"], new_offers, dims, prev.get("fact_flight_leg")
         ),
         "bridge_itinerary_layover": lambda: facts.load_bridge_itinerary_layover(
-            batch["layovers"], new_offers, dims["dim_airport"]
+            batch["layovers"], new_offers, dims
         ),
         "fact_price_snapshot": lambda: facts.load_fact_price_snapshot(
             batch["observations"], new_offers, drop_empty, prev.get("fact_price_snapshot")
         ),
     }
     new_facts = {name: loaders[name]() for name in facts_wanted}
-    for staged in batch.values():
-        staged.unpersist()
+    for table in batch.values():
+        table.unpersist()
     return dims, new_facts
 
 
 def build_star(
     spark: SparkSession, cleansed: dict[str, DataFrame], run_ts: datetime = DEFAULT_RUN_TS,
     previous: dict[str, DataFrame] | None = None, drop_empty: bool = False,
-    facts_wanted: tuple[str, ...] = FACT_TABLES,
+    facts_wanted: tuple[str, ...] = FACT_TABLES, dims_wanted: tuple[str, ...] = DIMENSION_TABLES,
+    keep_repeats: bool = False,
 ) -> dict[str, DataFrame]:
     """The full next state of the star tables (previous facts plus the new ones)."""
-    dims, new_facts = build_update(spark, cleansed, run_ts, previous, drop_empty, facts_wanted)
+    dims, new_facts = build_update(
+        spark, cleansed, run_ts, previous, drop_empty, facts_wanted, dims_wanted, keep_repeats
+    )
     prev = previous or {}
     out = dict(dims)
     for name, new in new_facts.items():
@@ -163,9 +182,6 @@ def build_star(
     return out
 
 
-# Tables in load order: dimensions before facts, offers before the facts that use them.
-LOAD_ORDER = schemas.STAR_TABLES
-DIMENSION_TABLES = tuple(n for n in LOAD_ORDER if n not in FACT_TABLES)
 POINTER_SCHEMA = "state string, loads array<string>"
 
 
@@ -173,11 +189,11 @@ def write_update(
     spark: SparkSession, store: str, dims: dict[str, DataFrame], new_facts: dict[str, DataFrame],
     previous_loads: tuple[str, ...] = (),
 ) -> str:
-    """Store a new state: fresh dimensions, the new fact rows as one more load, then the pointer.
+    """Store a new state: fresh dimensions, the new fact rows as one more load, then publish it.
 
     Facts are append-only, so a state lists the loads it is made of and an incremental
     load writes only its own rows; the dimensions are small and rewritten whole. Nothing
-    is visible to readers until the pointer names the new state.
+    is visible to readers until the new state is published.
     """
     root = store.rstrip("/")
     load = f"{datetime.now().strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
@@ -186,8 +202,7 @@ def write_update(
         dims[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
     for name in FACT_TABLES:
         new_facts[name].write.mode("errorifexists").parquet(f"{root}/facts/{name}/load={load}")
-    marker = spark.createDataFrame([(folder, [*previous_loads, load])], POINTER_SCHEMA)
-    marker.coalesce(1).write.mode("overwrite").json(f"{root}/_current")
+    pointers.publish(spark, f"{root}/_states", POINTER_SCHEMA, folder, [*previous_loads, load])
     return folder
 
 
@@ -197,11 +212,12 @@ def write_star(spark: SparkSession, state: dict[str, DataFrame], store: str) ->
 
 
 def current_pointer(spark: SparkSession, store: str) -> tuple[str, list[str]] | None:
-    path = f"{store.rstrip('/')}/_current"
-    # An empty append makes a new store readable: it then has no state yet.
-    spark.createDataFrame([], POINTER_SCHEMA).write.mode("append").json(path)
-    rows = spark.read.schema(POINTER_SCHEMA).json(path).collect()
-    return (rows[0]["state"], list(rows[0]["loads"])) if rows else None
+    """Folder and loads of the current state; None for a new store."""
+    root = store.rstrip("/")
+    row = pointers.latest(spark, f"{root}/_states", POINTER_SCHEMA)
+    if row is None and read_if_stored(spark, f"{root}/facts/{FACT_TABLES[0]}", "search_id string") is not None:
+        raise RuntimeError(f"{store} holds facts but no published state; rebuild it")
+    return (row["state"], list(row["loads"])) if row else None
 
 
 def read_star(spark: SparkSession, store: str) -> dict[str, DataFrame] | None:
@@ -328,8 +344,8 @@ def publish_report_files(
 ) -> DataFrame:
     """Write each report under ``<out>/<report>/run=<yyyyMMddHHmm>``, replacing that run only.
 
-    Ordered reports are written after their global sort: part files follow the sort
-    order and each is sorted, so reading the parts in name order gives the report order.
+    Ordered reports are written after their global sort, so the part files, by name, follow
+    the report's order; ``read_report`` reads them in that order.
     """
     stamp = run_ts.strftime("%Y%m%d%H%M")
     rows = []
@@ -341,6 +357,11 @@ def publish_report_files(
     return spark.createDataFrame(rows, "report_name string, row_count bigint")
 
 
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a report file in the report's order, however many parts it has."""
+    return spark.read.parquet(path).orderBy("_metadata.file_name", "_metadata.row_index")
+
+
 # Reference statement (DuckDB) of a full rebuild's row counts, over the cleansed tables.
 BUILD_STAR_COUNTS_SQL = """
 WITH firsts AS (

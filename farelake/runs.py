@@ -127,30 +127,40 @@ def upsert_dim_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Star schema and reports.
 
 def _star(
-    spark: SparkSession, tables_dir: str, facts_wanted: tuple[str, ...] = star.FACT_TABLES
+    spark: SparkSession, tables_dir: str, facts_wanted: tuple[str, ...], dims_wanted: tuple[str, ...],
+    keep_repeats: bool = False,
 ) -> dict[str, DataFrame]:
     cleansed = star.read_cleansed_tables(spark, tables_dir)
-    return star.build_star(spark, cleansed, RUN_TS, facts_wanted=facts_wanted)
+    return star.build_star(
+        spark, cleansed, RUN_TS, facts_wanted=facts_wanted, dims_wanted=dims_wanted, keep_repeats=keep_repeats
+    )
 
 
 OFFERS = ("fact_itinerary_offer",)
 OFFERS_AND_LEGS = ("fact_itinerary_offer", "fact_flight_leg")
+AIRLINES, PLACES_AND_AIRLINES = ("dim_airline",), ("dim_airport", "dim_airline")
+
+
+def _fact(spark: SparkSession, tables_dir: str, name: str, *dims_wanted: str) -> DataFrame:
+    """One fact table with a row for every staged row, reloaded searches included."""
+    wanted = tuple(dict.fromkeys((*OFFERS, name)))
+    return _star(spark, tables_dir, wanted, dims_wanted, keep_repeats=True)[name]
 
 
 def load_fact_itinerary_offer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _star(spark, tables_dir, OFFERS)["fact_itinerary_offer"]
+    return _fact(spark, tables_dir, "fact_itinerary_offer", *PLACES_AND_AIRLINES, "dim_cabin", "dim_search")
 
 
 def load_fact_flight_leg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _star(spark, tables_dir, OFFERS_AND_LEGS)["fact_flight_leg"]
+    return _fact(spark, tables_dir, "fact_flight_leg", *PLACES_AND_AIRLINES, "dim_aircraft", "dim_cabin")
 
 
 def load_bridge_itinerary_layover(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _star(spark, tables_dir, ("fact_itinerary_offer", "bridge_itinerary_layover"))["bridge_itinerary_layover"]
+    return _fact(spark, tables_dir, "bridge_itinerary_layover", "dim_airport")
 
 
 def load_fact_price_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _star(spark, tables_dir, ("fact_itinerary_offer", "fact_price_snapshot"))["fact_price_snapshot"]
+    return _fact(spark, tables_dir, "fact_price_snapshot")
 
 
 def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,28 +188,28 @@ def publish_reporting_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state = _star(spark, tables_dir, OFFERS_AND_LEGS)
+    state = _star(spark, tables_dir, OFFERS_AND_LEGS, PLACES_AND_AIRLINES)
     return star.publish_report_files(spark, state, work_folder(spark, "reports"), RUN_TS)
 
 
 def report_airline_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.star_report(_star(spark, tables_dir, OFFERS), "report_airline_averages")
+    return star.star_report(_star(spark, tables_dir, OFFERS, AIRLINES), "report_airline_averages")
 
 
 def report_stops_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.star_report(_star(spark, tables_dir, OFFERS), "report_stops_impact")
+    return star.star_report(_star(spark, tables_dir, OFFERS, ()), "report_stops_impact")
 
 
 def report_route_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.star_report(_star(spark, tables_dir, OFFERS), "report_route_value")
+    return star.star_report(_star(spark, tables_dir, OFFERS, PLACES_AND_AIRLINES), "report_route_value")
 
 
 def report_direct_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.star_report(_star(spark, tables_dir, OFFERS), "report_direct_flights")
+    return star.star_report(_star(spark, tables_dir, OFFERS, PLACES_AND_AIRLINES), "report_direct_flights")
 
 
 def report_lowest_co2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.star_report(_star(spark, tables_dir, OFFERS_AND_LEGS), "report_lowest_co2")
+    return star.star_report(_star(spark, tables_dir, OFFERS_AND_LEGS, AIRLINES), "report_lowest_co2")
 
 
 # Offer, leg and price analysis of the cleansed tables.
@@ -435,18 +445,11 @@ def stream_fare_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_route_price_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Windows the stream emitted, then the windows still open when the input ended."""
     out = work_folder(spark, "windows")
     ingest.route_price_windows(
         spark, tables_dir, f"{out}/data", f"{out}/checkpoint", file_glob="search_responses.parquet"
     )
-    emitted = spark.read.schema(
-        "arrival string, window_start timestamp_ntz, n_searches bigint, min_price bigint"
-    ).parquet(f"{out}/data/windows")
-    still_open = ingest.route_windows(ingest.window_rows(_responses(spark, tables_dir))).join(
-        emitted, ["arrival", "window_start"], "left_anti"
-    )
-    return emitted.unionByName(still_open)
+    return ingest.current_windows(spark, f"{out}/data")
 
 
 def stream_late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ ones the rest of the package expects. Paths are always arguments.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +60,18 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def read_if_stored(
+    spark: SparkSession, path: str, schema: T.StructType | str, kind: str = "parquet"
+) -> DataFrame | None:
+    """The files under ``path``, or None where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).format(kind).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def conform(df: DataFrame, columns: list[tuple[str, T.DataType]]) -> DataFrame:
     """Select ``columns`` by name with their types; an absent column becomes a typed NULL."""
     present = set(df.columns)

@@ -10,6 +10,7 @@ to it.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 from datetime import datetime
 
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 from farelake import schemas
 from farelake.functions.columns import epoch_to_ntz, ntz_lit, parse_utc_text
 from farelake.operators import cleanse, prices
-from farelake.plans import cleanse_job
+from farelake.plans import cleanse_job, pointers
 from farelake.sources import payloads
 from farelake.sources.tables import ensure_table, table_schema
 
@@ -238,9 +239,8 @@ def current_alerts(spark: SparkSession, out: str) -> DataFrame:
     return alerts.join(last, ["search_id", "batch_id"], "left_semi").drop("batch_id")
 
 
-# Hourly route windows with an event-time watermark.
-
-LATE_AFTER = "2 hours"
+# Hourly route windows. Files may bring creation times in any order, so what counts as late is
+# told from the landing time of each row, not from a watermark on the times seen so far.
 
 
 def window_rows(responses: DataFrame) -> DataFrame:
@@ -267,10 +267,13 @@ def window_rows(responses: DataFrame) -> DataFrame:
     return rows.withColumn("window_start", start).where(F.col("landed_ts") < deadline)
 
 
+def searches_in_windows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("arrival", "window_start", "search_id").agg(F.min("min_price").alias("min_price"))
+
+
 def route_windows(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("arrival", "window_start").agg(
-        F.size(F.collect_set("search_id")).cast("bigint").alias("n_searches"),
-        F.min("min_price").alias("min_price"),
+    return searches_in_windows(rows).groupBy("arrival", "window_start").agg(
+        F.count("search_id").alias("n_searches"), F.min("min_price").alias("min_price")
     )
 
 
@@ -278,27 +281,25 @@ def route_price_windows(
     spark: SparkSession, source: str, out: str, checkpoint: str, file_glob: str | None = None,
     max_files: int | None = 1, max_batches: int | None = None,
 ) -> None:
-    """Hourly windows per destination, emitted once the two-hour watermark passes them."""
-    stream = file_stream(spark, source, "search_responses", max_files, file_glob)
-    # Watermarks need an instant type: the zone-less UTC time becomes that instant.
-    seconds = F.timestamp_diff("SECOND", ntz_lit(datetime(1970, 1, 1)), F.col("created_ts"))
-    rows = (
-        window_rows(stream)
-        .withColumn("event_ts", F.timestamp_seconds(seconds))
-        .withWatermark("event_ts", LATE_AFTER)
-    )
-    windows = rows.groupBy("arrival", F.window("event_ts", "1 hour").alias("w")).agg(
-        F.size(F.collect_set("search_id")).cast("bigint").alias("n_searches"),
-        F.min("min_price").alias("min_price"),
-    ).select(
-        "arrival", epoch_to_ntz(F.unix_seconds(F.col("w.start"))).alias("window_start"),
-        "n_searches", "min_price",
-    )
+    """Hourly windows per destination.
+
+    Every micro-batch stores one row per search and window. Once the available input is read,
+    the windows are written from all of them to a new table, which then becomes the current one.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = searches_in_windows(window_rows(batch))
+        rows.write.mode("overwrite").parquet(f"{out}/searches/batch_id={batch_id}")
+
+    run_available(file_stream(spark, source, "search_responses", max_files, file_glob), checkpoint, handle, max_batches=max_batches)
+    folder = f"{out}/windows-{uuid.uuid4().hex}"
+    schema = "arrival string, window_start timestamp_ntz, search_id string, min_price bigint"
+    route_windows(spark.read.schema(schema).parquet(f"{out}/searches")).write.parquet(folder)
+    pointers.publish(spark, f"{out}/_windows", "path string", folder)
 
-    def sink(writer):
-        return writer.outputMode("append").format("parquet").option("path", f"{out}/windows")
 
-    run_available(windows, checkpoint, sink=sink, max_batches=max_batches)
+def current_windows(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(pointers.latest(spark, f"{out}/_windows", "path string")["path"])
 
 
 # Landing delay per creation day.

@@ -41,6 +41,8 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(runs.flatten_layovers(spark, sf0001))
     read = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "price_insights" not in read and "search_parameters" not in read
+    fields = runs.flatten_layovers(spark, sf0001)._jdf.queryExecution().sparkPlan().collectLeaves().head().schema().json()
+    assert "layovers" in fields and "extensions" not in fields
 
 
 @pytest.mark.parametrize("name", ["stage_itineraries", "pareto_offers_per_search", "price_change_events",

@@ -77,14 +77,11 @@ def test_late_landings_and_windows_match_batch(spark, sf0001, tmp_folder):
     assert got == want
 
     wout, wckpt = os.path.join(tmp_folder, "win"), os.path.join(tmp_folder, "win-ckpt")
+    ingest.route_price_windows(spark, src, wout, wckpt, max_files=1, max_batches=1)
     ingest.route_price_windows(spark, src, wout, wckpt, max_files=1)
-    emitted = spark.read.parquet(f"{wout}/windows")
     batch = ingest.route_windows(ingest.window_rows(responses))
-    emitted_rows = {(r.arrival, r.window_start): (r.n_searches, r.min_price) for r in emitted.collect()}
-    batch_rows = {(r.arrival, r.window_start): (r.n_searches, r.min_price) for r in batch.collect()}
-    assert emitted_rows
-    for key, value in emitted_rows.items():
-        assert batch_rows[key] == value
+    rows = sorted(map(tuple, ingest.current_windows(spark, wout).collect()))
+    assert rows and rows == sorted(map(tuple, batch.collect()))
 
 
 def test_landed_json_stream_cleanses_each_file_once(spark, tmp_folder):
