@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from farelake import schemas
 from farelake.functions.columns import slot_from_labels
 from farelake.operators import (
+    audits,
     cleanse,
     dimensions,
     graph,
@@ -308,6 +309,18 @@ def booking_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def price_drop_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.price_drop_lead_time(
+        _table(spark, tables_dir, "price_history"), _table(spark, tables_dir, "search_parameters")
+    )
+
+
+def deal_rating_per_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.deal_rating_per_search(
+        _table(spark, tables_dir, "flights"), _table(spark, tables_dir, "price_history")
+    )
+
+
 # Network analysis.
 
 def route_network_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,6 +359,15 @@ def check_itinerary_integrity(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def reconcile_landed_and_cleansed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ("search_metadata", "flights", "layovers", "price_history")
+    return audits.reconcile(_responses(spark, tables_dir), {n: _table(spark, tables_dir, n) for n in names})
+
+
+def audit_star_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.star_key_audit(_star(spark, tables_dir, star.FACT_TABLES, star.DIMENSION_TABLES))
+
+
 def currency_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.currency_audit(
         _table(spark, tables_dir, "search_parameters"), _table(spark, tables_dir, "flights")
