@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,10 +48,15 @@ def write_cleansed(tables: dict[str, DataFrame], out: str, within: str = "") ->
                 .partitionBy(*schemas.LABELS)
                 .parquet(f"{out.rstrip('/')}/{name}/{within}")
             )
-            results.append((name, int(obs.get["n"]), "written"))
         except Exception:
             # One failed table must not stop the others; its status says so.
             results.append((name, 0, "failed"))
+            continue
+        try:
+            rows = int(obs.get["n"])
+        except Py4JJavaError:  # a table that turns out empty while it is written has no count
+            rows = 0
+        results.append((name, rows, "written"))
     return results
 
 
