@@ -7,6 +7,7 @@ per character. Texts that no language predicts about as well as it predicts its
 rejected; the limit is calibrated on sample documents that the model has not seen.
 
 Texts without letters, or null ones, have no language: ``und``, with score 0, and are rejected.
+Without labelled documents to learn from, that holds for every text.
 """
 
 from __future__ import annotations
@@ -98,9 +99,9 @@ class Models:
 
     def predict(self, text: str | None) -> tuple[str, float, float, bool]:
         """Language, score from 0 to 1, cross-entropy, and whether the text is accepted."""
-        entropy, count = self.cross_entropy(text or "")
         if not any(map(str.isalpha, text or "")) or not self.languages:
             return "und", 0.0, 0.0, False
+        entropy, count = self.cross_entropy(text)
         if not count:  # a single letter has too short a context for any model
             entropy, count = np.full(len(self.languages), -self.unseen), 1
         best = int(entropy.argmin())
@@ -117,6 +118,8 @@ def lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def kneser_ney(counts: pd.DataFrame, languages: list[str]) -> Models:
     """Models from counts of character sequences of the longest length, by language."""
+    if not languages:
+        return Models([], [], [], [], [], 0.0)
     codes = np.array([[ord(c) for c in gram] for gram in counts["gram"]], np.uint32).reshape(-1, ORDER)
     language = counts["lang"].map({name: i for i, name in enumerate(languages)}).to_numpy()
     times = counts["count"].to_numpy(float)
