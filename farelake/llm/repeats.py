@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,16 +85,17 @@ def _bytes(text: str | None) -> np.ndarray:
 def shared_keys(documents: DataFrame) -> DataFrame:
     """Per document the hashes of bytes that other documents file strings under too."""
 
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(filed(_bytes(text))[3] & SHORT) for text in batch["text"]]
-            ids = np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in found])
-            yield pd.DataFrame({"doc_id": ids, "key": np.concatenate([np.empty(0, np.int64), *found])})
+            found = [np.unique(filed(_bytes(text))[3] & SHORT) for text in batch["text"].to_pylist()]
+            row = np.repeat(np.arange(len(found)), [len(x) for x in found])
+            keys = np.concatenate([np.empty(0, np.int64), *found])
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].cast(pa.int64()).take(pa.array(row)), "key": keys})
 
-    rows = documents.select("doc_id", "text").mapInPandas(hashed, "doc_id long, key long")
+    rows = documents.mapInArrow(hashed, "doc_id long, key long")
     same = Window.partitionBy("key")
     rows = rows.select("doc_id", "key", (F.min("doc_id").over(same) < F.max("doc_id").over(same)).alias("shared"))
-    return rows.where("shared").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    return rows.where("shared").groupBy("doc_id").agg(F.collect_list("key").alias("_keys"))
 
 
 def string_buckets(data: np.ndarray) -> np.ndarray:
@@ -136,19 +138,24 @@ def _repeated(rows: list[tuple[int, int, int, bytes]]) -> Iterator[tuple[int, in
 def repeated_spans(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """Byte spans of each document that smaller documents have; they may overlap."""
 
-    def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["key", "doc_id", "start", "context"]
+    columns = pa.schema({"key": pa.int64(), "doc_id": pa.int64(), "start": pa.int64(), "context": pa.binary()})
+
+    def table(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+        values = zip(*rows) if rows else [()] * len(columns)
+        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(values, columns.types)], schema=columns)
+
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch, rows = batch[batch["keys"].notna()], []
-            for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["keys"]):
-                data = (text or "").encode()
+            batch, rows = batch.filter(batch["_keys"].is_valid()), []
+            for doc_id, text, keys in zip(batch["doc_id"].to_pylist(), batch["text"], batch["_keys"]):
+                data, shared = (text.as_py() or "").encode(), keys.values.to_numpy(zero_copy_only=False)
                 runs = np.stack(filed(np.frombuffer(data, np.uint8)), axis=1)
                 for a, b, at, key in runs[np.isin(runs[:, 3] & SHORT, shared)].tolist():
                     rows.append((key, doc_id, a, bytes([at - a]) + data[a:at] + data[at + KEY : b + LENGTH]))
                 if len(rows) > BATCH_ROWS:
-                    yield pd.DataFrame(rows, columns=columns)
+                    yield table(rows)
                     rows = []
-            yield pd.DataFrame(rows, columns=columns)
+            yield table(rows)
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, held, now, seen = [], 0, None, {}
@@ -173,31 +180,38 @@ def repeated_spans(documents: DataFrame, keys: DataFrame) -> DataFrame:
             waiting += [(now, d, at, c) for c, places in seen.items() for d, at in places]
         yield pd.DataFrame(_repeated(waiting) if waiting else [], columns=["doc_id", "start", "end"], dtype="int64")
 
-    # A left join, so that its shuffle of the texts is the same as that of the final join.
-    rows = documents.join(keys, "doc_id", "left").mapInPandas(
+    rows = documents.join(keys, "doc_id", "left").mapInArrow(
         surroundings, "key long, doc_id long, start long, context binary"
     )
     rows = rows.repartition("key").sortWithinPartitions("key", "doc_id", "start")
     return rows.mapInPandas(compared, "doc_id long, start long, end long")
 
 
-@F.pandas_udf(T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("n_spans", T.LongType())]))
-def _without(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the spans, the last two columns, by the bytes outside them and the number of gaps."""
     for batch in batches:
-        rows = []
-        for text, starts, ends in zip(*batch):
-            data = _bytes(text)
+        kept, gaps = [], []
+        for text, starts, ends in zip(batch["text"], batch["_starts"], batch["_ends"]):
+            data = _bytes(text.as_py())
             change = np.zeros(len(data) + 2, np.int64)
-            if starts is not None:
-                np.add.at(change, np.minimum(starts, len(data)).astype(np.int64), 1)
-                np.add.at(change, np.minimum(ends, len(data)).astype(np.int64), -1)
+            if starts.is_valid:
+                np.add.at(change, np.minimum(starts.values.to_numpy(zero_copy_only=False), len(data)), 1)
+                np.add.at(change, np.minimum(ends.values.to_numpy(zero_copy_only=False), len(data)), -1)
             gone = np.cumsum(change)[: len(data)] > 0
-            rows.append((data[~gone].tobytes(), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
-        yield pd.DataFrame(rows, columns=["kept", "n_spans"])
+            kept.append(data[~gone].tobytes())
+            gaps.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
+        names = [*batch.schema.names[:-2], "_kept", "_gaps"]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:-2], pa.array(kept, pa.binary()), pa.array(gaps, pa.int64())], names=names
+        )
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
-    """All documents with ``kept``, the bytes that stay, and ``n_spans``, the number of gaps."""
+    """All documents with ``kept``, the bytes that stay, and ``n_spans``, the number of gaps.
+
+    Texts meet other tables three times. All three joins shuffle the same columns by ``doc_id``,
+    whatever the caller selects later, so Spark writes that shuffle once and reads it three times.
+    """
     checkpoint_root(documents.sparkSession)
     text = F.coalesce("text", F.lit("")).cast("binary")
     digests = documents.select("doc_id", F.sha2(text, 256).alias("digest"), F.octet_length(text).alias("size"))
@@ -209,17 +223,17 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     spans = repeated_spans(documents, keys).union(copies).groupBy("doc_id").agg(
         F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends")
     )
-    found = _without("text", "_starts", "_ends").alias("_found")
-    return documents.join(spans, "doc_id", "left").select(*documents.columns, found).select(
-        *documents.columns, "_found.*"
-    )
+    schema = T.StructType([*documents.schema, T.StructField("_kept", T.BinaryType()), T.StructField("_gaps", T.LongType())])
+    joined = documents.join(spans, "doc_id", "left").select(*documents.columns, "_starts", "_ends")
+    return joined.mapInArrow(_without, schema).toDF(*documents.columns, "kept", "n_spans")
 
 
 def drop_repeats(documents: DataFrame) -> DataFrame:
     """The documents without repeated passages; what is left of a character cut in two goes too."""
-    kept = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    kept = F.replace(F.make_valid_utf8(F.col("_kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     text = F.when(F.col("text").isNotNull(), kept).alias("text")
-    return without_repeats(documents).select(*(text if c == "text" else c for c in documents.columns))
+    found = without_repeats(documents).toDF(*documents.columns, "_kept", "_gaps")  # documents may have these names
+    return found.select(*(text if c == "text" else c for c in documents.columns))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
