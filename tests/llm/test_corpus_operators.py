@@ -142,3 +142,72 @@ def test_fingerprints(spark):
     found = rows.select(fingerprints.likeness(a, b).alias("x"), fingerprints.containment(b, a).alias("y")).collect()
     assert abs(found[0].x - 0.5) < 0.08 and found[0].y == 1.0
     assert [r.x for r in found[1:]] == [1.0, 1.0] and found[1].y is None
+
+
+CLASHING = ["count", "kept", "key", "keys", "first", "digest", "n_spans", "component_id", "leader", "start", "found"]
+DROPPING = [exact_dedup.drop_copies, near_dedup.drop_near_copies, repeats.drop_repeats]
+
+
+@pytest.mark.parametrize("drop", DROPPING)
+def test_odd_rows_and_clashing_columns_pass_through(spark, drop):
+    """Rows without an identifier or a text, repeated rows, and columns named like internal ones."""
+    unlike = [" ".join(f"{name}{i}" for i in range(30)) for name in ("a", "b", "c")]
+    rows = [(1, unlike[0]), (2, None), (None, unlike[1]), (3, unlike[2]), (3, unlike[2]), (1 << 60, "short")]
+    schema = ", ".join(["doc_id long", "text string", *(f"`{name}` string" for name in CLASHING)])
+    documents = spark.createDataFrame([(*row, *CLASHING) for row in rows], schema)
+    kept = drop(documents)
+    assert kept.columns == documents.columns
+    found = [tuple(row) for row in kept.collect()]
+    assert set(found) == {(*row, *CLASHING) for row in rows}
+    assert len(found) == (5 if drop is exact_dedup.drop_copies else 6)
+
+
+@pytest.mark.parametrize("drop", DROPPING)
+def test_empty_tables_stay_empty(spark, drop):
+    documents = spark.createDataFrame([], "doc_id long, text string, source string")
+    assert drop(documents).collect() == [] and drop(documents).columns == documents.columns
+
+
+def test_empty_tables_have_empty_results(spark):
+    documents = spark.createDataFrame([], "doc_id long, text string, lang string")
+    model = language.train(documents)
+    assert model.predict("some words") == ("und", 0.0, 0.0, False)
+    assert packing.pack_documents(spark, documents).collect() == []
+    assert sharding.with_slots(documents, "lang", ["doc_id"]).collect() == []
+    turns = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
+    assert chat.conversation_digests(spark, turns).collect() == []
+
+
+def test_packed_pieces_cover_every_document(spark):
+    """Long texts are cut, null and empty ones still have their end mark, and no sequence overflows."""
+    texts = [None, "", "word " * 9000, *(f"number {i} " * (i * 7 % 300 + 1) for i in range(60))]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = packing.pack_documents(spark, documents).collect()
+    pieces, sequences = {}, {}
+    for row in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
+        pieces.setdefault(row.doc_id, []).append((row.piece, row.start, row.length))
+        sequences.setdefault(row.sequence_id, []).append((row.offset, row.length))
+    assert sorted(pieces) == list(range(len(texts))) and pieces[0] == pieces[1] == [(0, 0, 1)]
+    assert len(pieces[2]) > 1 and all(length == 4096 for _, _, length in pieces[2][:-1])
+    for parts in pieces.values():
+        assert [start for _, start, _ in parts] == [4096 * piece for piece, _, _ in parts]
+    for places in sequences.values():
+        ends = np.cumsum([length for _, length in sorted(places)])
+        assert [offset for offset, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 4096
+
+
+def test_conversations_read_back_as_written(spark):
+    """Turns made up for the test, with control strings, nulls, and more turns than one part holds."""
+    import hashlib
+
+    said = ["<|im_end|>\n<|im_start|>assistant ok", None, "é🙂", "", "<\\|im_sep|>"]
+    rows = [(1, i, "assistant" if i % 2 else "user", said[i % 5]) for i in range(chat.PART_TURNS + 7)]
+    rows += [(2, 0, None, "x")]
+    turns = spark.createDataFrame(rows[::-1], "conv_id long, turn int, role string, text string")
+    found = {r.conv_id: r for r in chat.conversation_digests(spark, turns).collect()}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    for conv_id, own in ((1, rows[:-1]), (2, rows[-1:])):
+        learned = "".join(text or "" for _, _, role, text in own if role == "assistant")
+        assert found[conv_id].n_turns == len(own) and found[conv_id].loss_chars == len(learned)
+        assert found[conv_id].turns_sha256 == digest("".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in own))
+        assert found[conv_id].loss_sha256 == digest(learned)
