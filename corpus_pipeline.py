@@ -14,8 +14,14 @@ from farelake.session import work_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in one of the languages that the labelled ones are written in."""
-    found = language.identify(spark, language.train(docs))(F.col("text"))
+    """Keep documents in one of the languages that the labelled ones are written in.
+
+    Without labelled documents to learn from, no language is unknown, and all documents stay.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs
+    found = language.identify(spark, model)(F.col("text"))
     return docs.withColumn("_found", found).where("_found.accepted").select(*docs.columns)
 
 

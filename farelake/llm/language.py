@@ -162,12 +162,14 @@ def _hash_rows(grams: np.ndarray) -> np.ndarray:
 def train(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Models:
     """Learn from ``text`` and ``lang`` of a sample that an identifier's hash picks.
 
-    Three quarters of the sample train the models, the rest calibrates the rejection.
+    Long documents take part with their first ``SAMPLE_CHARS`` characters. Three quarters of the
+    sample train the models, the rest calibrates the rejection.
     """
-    usable = documents.where(F.col("lang").isNotNull() & (F.char_length("text") <= SAMPLE_CHARS))
+    usable = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = usable.select("doc_id", "lang").withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= sample)
-    chosen = usable.join(F.broadcast(ids.select("doc_id", "rank")), "doc_id").select("lang", "text", "rank")
+    start = F.substring("text", 1, SAMPLE_CHARS).alias("text")
+    chosen = usable.join(F.broadcast(ids.select("doc_id", "rank")), "doc_id").select("lang", start, "rank")
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -9,6 +9,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from farelake.llm import chat, exact_dedup, fingerprints, language, near_dedup, packing, repeats, sharding, tokens, warc
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "tu", "re") for b in ("ban", "der", "sol", "pim", "gat", "vex")]
@@ -134,6 +135,23 @@ def test_languages_are_told_apart(spark):
     assert not model.predict(say("uvwxyz"))[3]
 
 
+def test_languages_of_long_documents_are_learned(spark):
+    rng = random.Random(4)
+    say = lambda letters, words: " ".join("".join(rng.choices(letters, k=5)) for _ in range(words))
+    rows = [(i, say("абвгд", 4000) if i % 2 else say("abcde", 30), "long" if i % 2 else "short") for i in range(16)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert min(len(text) for _, text, lang in rows if lang == "long") > language.SAMPLE_CHARS
+    model = language.train(documents)
+    assert model.predict(say("абвгд", 30))[0] == "long" and model.predict(say("abcde", 30))[0] == "short"
+    assert corpus_pipeline.known_language(spark, documents, "").count() == len(rows)
+
+
+def test_corpus_without_labels_keeps_its_documents(spark):
+    rows = [(1, "some words", None), (2, "других слов", None), (3, None, "en")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, corpus_pipeline.known_language(spark, documents, "").collect())) == rows
+
+
 def test_fingerprints(spark):
     text = " ".join(f"w{i}" for i in range(4000))
     half = " ".join(f"w{i}" for i in range(2000))
