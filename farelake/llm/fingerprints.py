@@ -2,9 +2,10 @@
 
 A fingerprint holds every hash of a text's word shingles below a fixed fraction of the hash
 range, so its size follows the text's. Fingerprints of parts merge by union into that of the
-whole, and a short document's share in a very long one can be estimated. The smallest hash
-always stays, so that short texts have a fingerprint too. A text without words, or a null one,
-has an empty fingerprint.
+whole, and a short document's share in a very long one can be estimated. All hashes stay by
+default, because a few words have too few shingles to estimate from a part of them. With a smaller
+fraction, which must be the same for all texts, the smallest hash always stays, so that short texts
+have a fingerprint too. A text without words, or a null one, has an empty fingerprint.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 # Words in a shingle, and the fraction of all shingles that is retained.
 SHINGLE_WORDS = 5
-FRACTION = 1 / 8
+FRACTION = 1.0
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -43,11 +44,11 @@ def shingles(text: Column, words: int = SHINGLE_WORDS) -> Column:
 
 def fingerprint(text: Column, words: int = SHINGLE_WORDS, fraction: float = FRACTION) -> Column:
     """Sorted array of the retained hashes."""
-    limit = F.lit(int(-(1 << 63) + fraction * (1 << 64)))
+    last = F.lit(min(int(-(1 << 63) + fraction * (1 << 64)), (1 << 63) - 1))
 
     def retained(hashes: Column) -> Column:
         smallest = F.filter(F.array(F.array_min(hashes)), lambda h: h.isNotNull())
-        return F.sort_array(F.array_union(F.filter(hashes, lambda h: h < limit), smallest))
+        return F.sort_array(F.array_union(F.filter(hashes, lambda h: h <= last), smallest))
 
     return _bind(shingles(text, words), retained)
 

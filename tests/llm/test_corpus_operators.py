@@ -162,6 +162,19 @@ def test_fingerprints(spark):
     assert [r.x for r in found[1:]] == [1.0, 1.0] and found[1].y is None
 
 
+def test_fingerprints_of_short_texts_tell_what_they_share(spark):
+    """Texts of 15 to 60 words against copies with another second half."""
+    rows = []
+    for size in range(15, 61):
+        words, others = ([f"{name}{size}x{i}" for i in range(size)] for name in "ab")
+        rows.append((size, " ".join(words), " ".join(words[: size // 2] + others[size // 2 :])))
+    texts = spark.createDataFrame(rows, "size int, a string, b string")
+    a, b = fingerprints.fingerprint(texts.a), fingerprints.fingerprint(texts.b)
+    for row in texts.select("size", fingerprints.likeness(a, b).alias("x")).collect():
+        shared, each = row.size // 2 - 4, row.size - 4
+        assert abs(row.x - shared / (2 * each - shared)) < 0.05
+
+
 CLASHING = ["count", "kept", "key", "keys", "first", "digest", "n_spans", "component_id", "leader", "start", "found"]
 DROPPING = [exact_dedup.drop_copies, near_dedup.drop_near_copies, repeats.drop_repeats]
 
