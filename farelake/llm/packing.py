@@ -30,7 +30,7 @@ class Capacity:
     tokens: int = 4096
     documents: int = 4096
     attention: int = 4096 * 4096
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    weights: tuple[float, float, float] = (1.0, 1.0, 1.0)
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> np.ndarray:

@@ -108,6 +108,11 @@ def test_packing_respects_every_capacity():
     assert full.max() + 1 <= 11 / 9 * least + 1
 
 
+def test_packing_weighs_documents_and_attention():
+    """Of two sequences with as many tokens left, the piece goes where less attention cost is left."""
+    assert packing.best_fit(np.array([1500, 1500, 3000, 1000]), packing.Capacity()).tolist() == [0, 0, 1, 1]
+
+
 def test_archive_returns_pages(spark, tmp_folder):
     bodies = ["<p>é</p>", None, "", "WARC/1.1\r\n\r\nx" * 3, "z" * 100_000, "<p>é</p>"]
     pages = spark.createDataFrame([(i, "http://a.example/\r\nb", b) for i, b in enumerate(bodies)], "page_id long, url string, html string")
