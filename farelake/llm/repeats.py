@@ -187,8 +187,11 @@ def repeated_spans(documents: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.mapInPandas(compared, "doc_id long, start long, end long")
 
 
-def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the spans, the last two columns, by the bytes outside them and the number of gaps."""
+def _without(batches: Iterator[pa.RecordBatch], characters: bool) -> Iterator[pa.RecordBatch]:
+    """Replace the spans, the last two columns, by the bytes outside them and the number of gaps.
+
+    With ``characters``, a character that a span cuts in two goes as a whole.
+    """
     for batch in batches:
         kept, gaps = [], []
         for text, starts, ends in zip(batch["text"], batch["_starts"], batch["_ends"]):
@@ -198,6 +201,9 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.add.at(change, np.minimum(starts.values.to_numpy(zero_copy_only=False), len(data)), 1)
                 np.add.at(change, np.minimum(ends.values.to_numpy(zero_copy_only=False), len(data)), -1)
             gone = np.cumsum(change)[: len(data)] > 0
+            if characters and gone.any():
+                first = (data & 0xC0) != 0x80
+                gone = np.logical_or.reduceat(gone, np.flatnonzero(first))[np.cumsum(first) - 1]
             kept.append(data[~gone].tobytes())
             gaps.append(int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum()))
         names = [*batch.schema.names[:-2], "_kept", "_gaps"]
@@ -206,9 +212,10 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def without_repeats(documents: DataFrame) -> DataFrame:
+def without_repeats(documents: DataFrame, characters: bool = False) -> DataFrame:
     """All documents with ``kept``, the bytes that stay, and ``n_spans``, the number of gaps.
 
+    With ``characters``, what is left of a character cut in two goes too, so ``kept`` stays a text.
     Texts meet other tables three times. All three joins shuffle the same columns by ``doc_id``,
     whatever the caller selects later, so Spark writes that shuffle once and reads it three times.
     """
@@ -225,14 +232,13 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     )
     schema = T.StructType([*documents.schema, T.StructField("_kept", T.BinaryType()), T.StructField("_gaps", T.LongType())])
     joined = documents.join(spans, "doc_id", "left").select(*documents.columns, "_starts", "_ends")
-    return joined.mapInArrow(_without, schema).toDF(*documents.columns, "kept", "n_spans")
+    return joined.mapInArrow(lambda batches: _without(batches, characters), schema).toDF(*documents.columns, "kept", "n_spans")
 
 
 def drop_repeats(documents: DataFrame) -> DataFrame:
     """The documents without repeated passages; what is left of a character cut in two goes too."""
-    kept = F.replace(F.make_valid_utf8(F.col("_kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("text").isNotNull(), kept).alias("text")
-    found = without_repeats(documents).toDF(*documents.columns, "_kept", "_gaps")  # documents may have these names
+    text = F.when(F.col("_gaps") > 0, F.col("_kept").cast("string")).otherwise(F.col("text")).alias("text")
+    found = without_repeats(documents, characters=True).toDF(*documents.columns, "_kept", "_gaps")  # documents may have these names
     return found.select(*(text if c == "text" else c for c in documents.columns))
 
 

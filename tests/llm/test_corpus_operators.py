@@ -71,6 +71,15 @@ def test_repeated_passages_equal_brute_force(documents):
     assert {r.doc_id: bytes(r.kept) for r in repeats.without_repeats(documents).collect()} == wanted
 
 
+def test_only_cut_characters_go_with_repeated_passages(spark):
+    """Texts made up for the test, with replacement characters; é and ũ end in the same byte."""
+    passage = "".join(WORDS[:20])
+    texts = ["é" + passage, f"\ufffd x ũ{passage}\ufffd y", "alone \ufffd", None]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = dict(map(tuple, repeats.drop_repeats(documents).collect()))
+    assert found == {0: texts[0], 1: "\ufffd x \ufffd y", 2: texts[2], 3: None}
+
+
 def test_new_shard_takes_rows_only_into_itself(spark):
     keys = spark.range(3000)
     for shards in (1, 7, 40):
