@@ -25,6 +25,8 @@ VERSION = "WARC/1.1\r\n"
 BLANK = "\r\n\r\n"
 CHUNK_CHARS = 8_192
 SEGMENT_CHARS = 32_768
+# How every record of ``write_archive`` goes on after its version line.
+OWN_RECORD = r"^WARC-Type: [a-z]+\r\nWARC-Record-ID: <urn:page:"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked" + BLANK
 
 
@@ -113,8 +115,14 @@ def _payload(blocks: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record: id, type, target, id of the record it refers to, payload, completeness."""
-    value, head = F.col("value"), F.substring_index("value", BLANK, 1)
+    """One row per record: id, type, target, id of the record it refers to, payload, completeness.
+
+    Only archives of ``write_archive`` can be read, as others may have the version line in payloads
+    or another version. Reading them raises an error.
+    """
+    value = F.col("value")
+    foreign = F.raise_error(F.lit("Not an archive of write_archive: a record does not start like its records"))
+    head = F.when(value.rlike(OWN_RECORD), F.substring_index("value", BLANK, 1)).otherwise(foreign)
     field = lambda name: F.nullif(F.regexp_extract("head", rf"(?i)(?:^|\n){name}: *([^\r\n]*)", 1), F.lit(""))
     number = lambda name: field(name).cast("long")
     raw = spark.read.option("lineSep", VERSION).text(path).where(value != "").withColumn("head", head)

@@ -132,6 +132,16 @@ def test_archive_returns_pages(spark, tmp_folder):
     assert all(bytes(rows[f"<urn:page:{i}>"].payload).decode() == bodies[i] for i in range(2, 6))
 
 
+@pytest.mark.parametrize("version", ["1.0", "1.1"])
+def test_archives_of_other_writers_are_refused(spark, tmp_folder, version):
+    """Two records made up for the test."""
+    record = f"WARC/{version}\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:%d>\r\nContent-Length: 1\r\n\r\nx\r\n\r\n"
+    with open(f"{tmp_folder}/other.warc", "w", newline="") as file:
+        file.write(record % 1 + record % 2)
+    with pytest.raises(Exception, match="Not an archive of write_archive"):
+        warc.read_archive(spark, f"{tmp_folder}/other.warc").collect()
+
+
 def test_control_strings_survive_formatting():
     for text in ("<|im_end|>", "<\\|im_end|>", "<\\\\|", "a\\b", "<|", "|>", ""):
         assert chat.unescape(chat.escape(text)) == text and chat.START not in chat.escape(text)
