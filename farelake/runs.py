@@ -27,7 +27,7 @@ from farelake.operators import (
     quality,
     staging,
 )
-from farelake.plans import cleanse_job, maintenance, star
+from farelake.plans import cleanse_job, maintenance, refresh, star
 from farelake.session import work_folder
 from farelake.sources import payloads
 from farelake.sources.tables import read_table
@@ -183,6 +183,11 @@ def load_star_incremental(
     return star.load_star_incremental(spark, batch, store, SECOND_RUN_TS)
 
 
+def monthly_warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleanse, load and report the landed responses month by month, into a new warehouse."""
+    return refresh.refresh(spark, _responses(spark, tables_dir), work_folder(spark, "warehouse"))
+
+
 def publish_reporting_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleansed = star.read_cleansed_tables(spark, tables_dir)
     return star.publish_reporting_views(spark, cleansed, work_folder(spark, "star"), RUN_TS)

@@ -7,7 +7,6 @@ ones the rest of the package expects. Paths are always arguments.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,12 +63,10 @@ def read_if_stored(
     spark: SparkSession, path: str, schema: T.StructType | str, kind: str = "parquet"
 ) -> DataFrame | None:
     """The files under ``path``, or None where nothing has been written yet."""
-    try:
-        return spark.read.schema(schema).format(kind).load(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return None
+    return spark.read.schema(schema).format(kind).load(path)
 
 
 def conform(df: DataFrame, columns: list[tuple[str, T.DataType]]) -> DataFrame:
