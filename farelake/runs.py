@@ -412,6 +412,10 @@ def validate_raw_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validated.select("payload_id", "object_key", "accepted", "reason")
 
 
+def payload_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.payload_fields(_table(spark, tables_dir, "raw_payloads"))
+
+
 def _accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
     validated = payloads.validate(_table(spark, tables_dir, "raw_payloads"))
     return validated.where(F.col("accepted")).drop("accepted", "reason")

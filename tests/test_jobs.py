@@ -7,6 +7,8 @@ import math
 
 import duckdb
 import pandas as pd
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from farelake import runs
 from farelake.operators import offers, prices
@@ -136,6 +138,15 @@ def test_price_changes_do_not_depend_on_bucket_size(spark, sf001):
     assert len(small) > 100
 
 
+def lists_by(flights, value):
+    """The legs with the third of each search's offers that is lowest in ``value`` marked as best."""
+    offer = ["search_id", "departure_token"]
+    third = F.ntile(3).over(Window.partitionBy("search_id").orderBy(F.asc_nulls_last("v"), "departure_token"))
+    marked = flights.where("departure_token IS NOT NULL").groupBy(*offer).agg(F.min(value).alias("v"))
+    marked = marked.select(*offer, F.when(third == 1, "best").otherwise("other").alias("flight_type"))
+    return flights.drop("flight_type").join(marked, offer).select(*flights.columns)
+
+
 def test_models_beat_their_baselines_on_held_out_searches(spark, sf001, tmp_folder):
     from farelake.operators import models
 
@@ -146,8 +157,11 @@ def test_models_beat_their_baselines_on_held_out_searches(spark, sf001, tmp_fold
     assert m["n_test"] > 0 and m["test_mae"] <= 0.8 * m["baseline_mae"]
     assert predictions.count() == m["n_test"]
     scores, c = models.best_list_classifier(flights, f"{tmp_folder}/best")
-    assert c["test_auc"] >= 0.75
+    assert c["test_log_loss"] <= 1.05 * c["constant_log_loss"]
     p = [r.p_best for r in scores.collect()]
     assert p and all(0.0 <= x <= 1.0 for x in p)
+    for value in ("itinerary_price", "total_itinerary_duration"):  # lists that do depend on the offer
+        made_up = lists_by(flights, value)
+        assert models.best_list_classifier(made_up, f"{tmp_folder}/{value}")[1]["test_auc"] >= 0.9
     segments = models.itinerary_segments(flights, k=4)
     assert {r.segment for r in segments.select("segment").distinct().collect()} <= {0, 1, 2, 3}
