@@ -31,7 +31,7 @@ from farelake.plans import cleanse_job, maintenance, refresh, star
 from farelake.session import work_folder
 from farelake.sources import payloads
 from farelake.sources.tables import read_table
-from farelake.streaming import ingest
+from farelake.streaming import fare_board, ingest
 
 RUN_TS = datetime(2025, 9, 1, 8, 30)
 SECOND_RUN_TS = datetime(2025, 9, 1, 9, 0)
@@ -489,3 +489,11 @@ def stream_late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables_dir, f"{out}/data", f"{out}/checkpoint", file_glob="search_responses.parquet"
     )
     return spark.read.schema(ingest.LATE_SCHEMA).parquet(f"{out}/data/result")
+
+
+def stream_current_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = work_folder(spark, "fares")
+    fare_board.stream_current_fares(
+        spark, tables_dir, f"{out}/board", f"{out}/checkpoint", file_glob="search_responses.parquet"
+    )
+    return fare_board.current_fares(spark, f"{out}/board")
