@@ -27,7 +27,7 @@ from farelake.operators import (
     quality,
     staging,
 )
-from farelake.plans import cleanse_job, maintenance, refresh, star
+from farelake.plans import archive, cleanse_job, maintenance, refresh, star
 from farelake.session import work_folder
 from farelake.sources import payloads
 from farelake.sources.tables import read_table
@@ -75,6 +75,12 @@ def backfill_cleanse_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleanse_job.backfill_cleanse_range(spark, tables_dir)
 
 
+def archive_old_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive the cleansing runs of more than 90 days before the newest one."""
+    tables = {name: read_table(spark, tables_dir, name) for name in schemas.CLEANSED_TABLES}
+    return archive.archive_old_runs(spark, tables, work_folder(spark, "archive"))
+
+
 # Staging views.
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
