@@ -450,6 +450,14 @@ def price_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predictions
 
 
+def fare_range_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ranges, _ = models.fare_ranges(
+        _table(spark, tables_dir, "price_history"), _table(spark, tables_dir, "search_metadata"),
+        work_folder(spark, "fare-range-model"),
+    )
+    return ranges
+
+
 def best_list_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores, _ = models.best_list_classifier(
         _table(spark, tables_dir, "flights"), work_folder(spark, "best-list-model")

@@ -165,3 +165,24 @@ def test_models_beat_their_baselines_on_held_out_searches(spark, sf001, tmp_fold
         assert models.best_list_classifier(made_up, f"{tmp_folder}/{value}")[1]["test_auc"] >= 0.9
     segments = models.itinerary_segments(flights, k=4)
     assert {r.segment for r in segments.select("segment").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_fare_ranges_hold_most_later_prices(spark, tmp_folder):
+    from conftest import data_dir
+    from farelake.operators import models
+
+    history = read_table(spark, data_dir("sf0.1"), "price_history")
+    metadata = read_table(spark, data_dir("sf0.1"), "search_metadata")
+    ranges, m = models.fare_ranges(history, metadata, f"{tmp_folder}/ranges")
+    assert 0.7 <= m["share_inside"] <= 0.9 and m["mean_relative_width"] <= 0.25
+    rows = ranges.collect()
+    assert len(rows) >= 200 and all(0 <= r.low <= r.high for r in rows)
+    # Later prices play no part: without the last week's but for the day to forecast, ranges stay.
+    last = history.where("price IS NOT NULL").groupBy("search_id").agg(F.max("timestamp").alias("t"))
+    week = (F.col("timestamp") > F.col("t") - 7 * 86400) & (F.col("timestamp") < F.col("t"))
+    fewer = history.join(last, "search_id").where(~week | F.col("timestamp").isNull()).select(*history.columns)
+    again = models.fare_ranges(fewer, metadata, f"{tmp_folder}/again")[0].collect()
+    before = {r.search_id: r for r in rows}
+    assert len(again) == len(rows) and all(r.base_price == before[r.search_id].base_price for r in again)
+    # The regression sums in another order, which moves the bounds a little.
+    assert max(abs(r.low / before[r.search_id].low - 1) + abs(r.high / before[r.search_id].high - 1) for r in again) < 1e-3
