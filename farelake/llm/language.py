@@ -25,9 +25,8 @@ ORDER = 4
 DISCOUNT = 0.75
 # Letters that a text in an unknown script may use; each is equally likely where nothing is known.
 ALPHABET = 1000
-# Bounds of the sample: labelled documents per language, and characters of each of them.
-SAMPLE_DOCUMENTS = 500
-SAMPLE_CHARS = 20_000
+# Bound of the sample: labelled documents per language. Their whole texts are learned from.
+SAMPLE_DOCUMENTS = 400
 # A text is rejected from so many nats per character above its language's usual cross-entropy on;
 # short texts get more leeway, in nats over the square root of their length.
 MARGIN = 1.0
@@ -162,22 +161,21 @@ def _hash_rows(grams: np.ndarray) -> np.ndarray:
 def train(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Models:
     """Learn from ``text`` and ``lang`` of a sample that an identifier's hash picks.
 
-    Long documents take part with their first ``SAMPLE_CHARS`` characters. Three quarters of the
-    sample train the models, the rest calibrates the rejection.
+    Whole texts take part, however long; only counts and cross-entropies reach the driver. Three
+    quarters of the sample train the models, the rest calibrates the rejection.
     """
     usable = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     ids = usable.select("doc_id", "lang").withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= sample)
-    start = F.substring("text", 1, SAMPLE_CHARS).alias("text")
-    chosen = usable.join(F.broadcast(ids.select("doc_id", "rank")), "doc_id").select("lang", start, "rank")
+    chosen = usable.join(F.broadcast(ids.select("doc_id", "rank")), "doc_id").select("lang", "text", "rank")
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                codes = [letters(text) for text in texts]
-                rows = [np.lib.stride_tricks.sliding_window_view(c, ORDER) for c in codes if len(c) >= ORDER]
-                if rows:
-                    found, times = np.unique(np.concatenate(rows), axis=0, return_counts=True)
+            for lang, text in zip(batch["lang"], batch["text"]):
+                codes = letters(text)
+                for at in range(0, len(codes) - ORDER + 1, SLICE_CHARS):
+                    rows = np.lib.stride_tricks.sliding_window_view(codes[at : at + SLICE_CHARS + ORDER - 1], ORDER)
+                    found, times = np.unique(rows, axis=0, return_counts=True)
                     yield pd.DataFrame({"lang": lang, "gram": ["".join(map(chr, x)) for x in found], "count": times})
 
     counts = (
@@ -187,17 +185,23 @@ def train(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> Models:
     model = kneser_ney(counts, sorted(counts["lang"].unique()))
     model.usual = np.full(len(model.languages), np.inf)
     if model.languages:
-        model.usual = _usual(model, chosen.where(F.col("rank") % 4 == 0).select("lang", "text").toPandas())
+        model.usual = _usual(model, chosen.where(F.col("rank") % 4 == 0))
     return model
 
 
-def _usual(model: Models, unseen: pd.DataFrame) -> np.ndarray:
+def _usual(model: Models, unseen: DataFrame) -> np.ndarray:
     """The median cross-entropy of each language's own unseen documents."""
-    own = {name: [] for name in model.languages}
-    for lang, text in zip(unseen["lang"], unseen["text"]):
-        if lang in own:
-            own[lang].append(model.cross_entropy(text)[0][model.languages.index(lang)])
-    return np.array([np.median(values) if values else np.inf for values in own.values()])
+    shared = unseen.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def own_entropy(langs: pd.Series, texts: pd.Series) -> pd.Series:
+        place = {name: i for i, name in enumerate(shared.value.languages)}
+        return pd.Series([shared.value.cross_entropy(text)[0][place[lang]] for lang, text in zip(langs, texts)], dtype=float)
+
+    known = unseen.where(F.col("lang").isin(model.languages))
+    found = known.select("lang", own_entropy("lang", "text").alias("entropy")).groupBy("lang").agg(F.median("entropy"))
+    medians = dict(map(tuple, found.collect()))
+    return np.array([medians.get(name, np.inf) for name in model.languages])
 
 
 def identify(spark: SparkSession, model: Models) -> Callable[[Column], Column]:
