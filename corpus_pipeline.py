@@ -22,7 +22,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     if not model.languages:
         return docs
     found = language.identify(spark, model)(F.col("text"))
-    return docs.withColumn("_found", found).where("_found.accepted").select(*docs.columns)
+    return docs.select(F.struct("*").alias("row"), found.alias("found")).where("found.accepted").select("row.*")
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences."""
+    """Tokenise the documents and pack them into sequences, with the token ids of every piece."""
     return packing.pack_documents(spark, docs)
 
 

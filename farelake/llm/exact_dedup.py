@@ -24,16 +24,18 @@ BY_CONTENT = ["_head", "_hash", "_text"]
 
 
 def _split(documents: DataFrame, text: str, frequent_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The documents with rare and with frequent texts, both with the columns to sort on."""
+    """The documents with rare and with frequent texts, both with the columns to sort on.
+
+    All columns but the text are in ``_row``, so none of them can clash with those to sort on.
+    """
     content = F.coalesce(F.col(text), F.lit(""))
-    keyed = documents.withColumns(
-        {
-            "_text": content,
-            "_null": F.col(text).isNull(),
-            "_head": F.substring(content, 1, 16),
-            "_hash": F.xxhash64(content),
-        }
-    ).drop(text)
+    keyed = documents.select(
+        F.struct(*(c for c in documents.columns if c != text)).alias("_row"),
+        content.alias("_text"),
+        F.col(text).isNull().alias("_null"),
+        F.substring(content, 1, 16).alias("_head"),
+        F.xxhash64(content).alias("_hash"),
+    )
     least = max(frequent_rows, int(documents.count() * FREQUENT_SHARE) + 1)
     frequent = F.broadcast(keyed.groupBy("_hash").count().where(F.col("count") >= least).select("_hash"))
     rare = keyed.join(frequent, "_hash", "left_anti").repartitionByRange("_head", "_hash")
@@ -48,16 +50,17 @@ def copy_groups(
 
     ``keep`` says whether the smallest or the largest identifier stays.
     """
-    kept = (F.min if keep == "smallest" else F.max)(id_col).alias("keep_id")
+    own_id = F.col("_row")[id_col]
+    kept = (F.min if keep == "smallest" else F.max)(own_id).alias("keep_id")
     digest = F.sha2(F.col("_text").cast("binary"), 256).alias("text_sha256")
     rare, frequent = _split(documents.select(id_col, text), text, frequent_rows)
     size = F.count("*").alias("group_size")
     out = [id_col, "keep_id", "group_size", "text_sha256"]
-    groups = rare.groupBy(*BY_CONTENT).agg(kept, size, F.collect_list(F.struct(id_col)).alias("_ids"))
-    rows = groups.select("keep_id", "group_size", digest, F.explode("_ids").alias("_row"))
+    groups = rare.groupBy(*BY_CONTENT).agg(kept, size, F.collect_list("_row").alias("_rows"))
+    rows = groups.select("keep_id", "group_size", digest, F.explode("_rows").alias("_row"))
     sizes = frequent.groupBy(*BY_CONTENT).agg(kept, size).select(digest, "keep_id", "group_size")
-    return rows.select(f"_row.{id_col}", *out[1:]).unionByName(
-        frequent.select(id_col, digest).join(F.broadcast(sizes), "text_sha256").select(*out)
+    return rows.select(own_id.alias(id_col), *out[1:]).unionByName(
+        frequent.select(own_id.alias(id_col), digest).join(F.broadcast(sizes), "text_sha256").select(*out)
     )
 
 
@@ -65,14 +68,13 @@ def drop_copies(
     documents: DataFrame, id_col: str = "doc_id", text: str = "text", frequent_rows: int = FREQUENT_ROWS
 ) -> DataFrame:
     """Keep of identical texts the row with the smallest identifier."""
-    others = [c for c in documents.columns if c != text]
+    own_id = F.col("_row")[id_col]
 
     def first(rows: DataFrame) -> DataFrame:
-        row = F.struct(*others, "_null")
-        order = F.struct(F.col(id_col).isNull(), F.col(id_col), F.xxhash64(*others))
-        groups = rows.groupBy(*BY_CONTENT).agg(F.min_by(row, order).alias("_row"))
-        whole = F.when(~F.col("_row._null"), F.col("_text")).alias(text)
-        return groups.select(*(whole if c == text else F.col("_row")[c].alias(c) for c in documents.columns))
+        order = F.struct(own_id.isNull(), own_id, F.xxhash64("_row"))
+        groups = rows.groupBy(*BY_CONTENT).agg(F.min_by(F.struct("_row", "_null"), order).alias("_first"))
+        whole = F.when(~F.col("_first._null"), F.col("_text")).alias(text)
+        return groups.select(*(whole if c == text else F.col("_first._row")[c].alias(c) for c in documents.columns))
 
     rare, frequent = _split(documents, text, frequent_rows)
     return first(rare).unionByName(first(frequent))

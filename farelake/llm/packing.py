@@ -4,7 +4,11 @@ Only documents longer than a sequence are cut. A sequence has three capacities:
 documents and attention cost (the sum of squared lengths). A piece goes where it fits every one
 of them and leaves the smallest weighted norm of what remains. Pieces are dealt into groups of
 bounded size at random, and each group is packed by one task, longest pieces first, which costs
-at most about one sequence a group. Documents without tokens have no piece.
+at most about one sequence a group. Documents without tokens have no piece. Repeated rows are packed
+as often as they occur.
+
+Each piece keeps its token ids, packed as little-endian unsigned 32-bit numbers: the pieces of a
+sequence, joined in the order of their offsets, are the sequence.
 """
 
 from __future__ import annotations
@@ -53,8 +57,8 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> np.ndarray:
     return bins
 
 
-def cut(encoded: DataFrame, ids: str, tokens: int) -> DataFrame:
-    """One row per piece: its number, first token, length and the CRC-32 of its packed ids."""
+def cut(encoded: DataFrame, ids: str, tokens: int, keep_ids: bool = True) -> DataFrame:
+    """One row per piece: its number, first token, length, the CRC-32 of its packed ids, and these ids."""
     total = F.octet_length(ids) / 4
     starts = F.when(total > 0, F.sequence(F.lit(0), F.floor((total - 1) / tokens))).otherwise(F.array().cast("array<bigint>"))
 
@@ -65,6 +69,7 @@ def cut(encoded: DataFrame, ids: str, tokens: int) -> DataFrame:
             (i * tokens).alias("start"),
             (F.octet_length(own) / 4).cast("long").alias("length"),
             F.crc32(own).alias("ids_crc32"),
+            *([own.alias("ids")] if keep_ids else []),
         )
 
     others = [c for c in encoded.columns if c not in (ids, "_pieces")]
@@ -85,23 +90,28 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces: int =
         return group.drop(columns="_group")
 
     return (
-        pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
+        pieces.withColumn("_group", F.pmod(F.xxhash64(*(c for c in pieces.columns if c != "ids")), F.lit(groups)))
         .groupBy("_group").applyInPandas(packed, schema)
     )
 
 
 def pack_documents(
-    spark: SparkSession, documents: DataFrame, tokenizer_dir: str | None = None, capacity: Capacity = Capacity()
+    spark: SparkSession, documents: DataFrame, tokenizer_dir: str | None = None, capacity: Capacity = Capacity(),
+    keep_ids: bool = True,
 ) -> DataFrame:
-    """Tokenise documents, end each with a separator, and pack them."""
+    """Tokenise documents, end each with a separator, and pack them.
+
+    Without ``keep_ids`` the result is only the plan of the packing, with a checksum of each piece.
+    """
     with open(f"{tokenizer_folder(tokenizer_dir)}/word_bpe_49k.json", encoding="utf-8") as file:
         tokens = encode(spark, file.read())(F.col("text"))
     end = F.lit(bytearray(END_OF_DOCUMENT.to_bytes(4, "little")))
     encoded = documents.select("doc_id", tokens.alias("ids")).select("doc_id", F.concat("ids", end).alias("ids"))
     checkpoint_root(spark)
-    return pack(cut(encoded, "ids", capacity.tokens).checkpoint(), capacity)
+    return pack(cut(encoded, "ids", capacity.tokens, keep_ids).checkpoint(), capacity)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 4,096 tokens."""
-    return pack_documents(spark, spark.read.parquet(f"{tables_dir}/documents.parquet"), tokenizer_dir)
+    """Where each piece of every document goes in sequences of 4,096 tokens."""
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return pack_documents(spark, documents, tokenizer_dir, keep_ids=False)

@@ -220,6 +220,9 @@ def without_repeats(documents: DataFrame, characters: bool = False) -> DataFrame
     whatever the caller selects later, so Spark writes that shuffle once and reads it three times.
     """
     checkpoint_root(documents.sparkSession)
+    names = documents.columns
+    # Further columns have plain numbers for names here, so none can clash with those made below.
+    documents = documents.toDF(*(c if c in ("doc_id", "text") else str(i) for i, c in enumerate(names)))
     text = F.coalesce("text", F.lit("")).cast("binary")
     digests = documents.select("doc_id", F.sha2(text, 256).alias("digest"), F.octet_length(text).alias("size"))
     firsts = digests.where(F.col("size") >= LENGTH).groupBy("digest").agg(F.min("doc_id").alias("first"))
@@ -232,14 +235,17 @@ def without_repeats(documents: DataFrame, characters: bool = False) -> DataFrame
     )
     schema = T.StructType([*documents.schema, T.StructField("_kept", T.BinaryType()), T.StructField("_gaps", T.LongType())])
     joined = documents.join(spans, "doc_id", "left").select(*documents.columns, "_starts", "_ends")
-    return joined.mapInArrow(lambda batches: _without(batches, characters), schema).toDF(*documents.columns, "kept", "n_spans")
+    return joined.mapInArrow(lambda batches: _without(batches, characters), schema).toDF(*names, "kept", "n_spans")
 
 
 def drop_repeats(documents: DataFrame) -> DataFrame:
     """The documents without repeated passages; what is left of a character cut in two goes too."""
-    text = F.when(F.col("_gaps") > 0, F.col("_kept").cast("string")).otherwise(F.col("text")).alias("text")
-    found = without_repeats(documents, characters=True).toDF(*documents.columns, "_kept", "_gaps")  # documents may have these names
-    return found.select(*(text if c == "text" else c for c in documents.columns))
+    names = documents.columns
+    numbers = [str(i) for i in range(len(names))]
+    found = without_repeats(documents, characters=True).toDF(*numbers, "kept", "gaps")  # documents may have these names
+    own = str(names.index("text"))
+    text = F.when(F.col("gaps") > 0, F.col("kept").cast("string")).otherwise(F.col(own)).alias(own)
+    return found.select(*(text if c == own else c for c in numbers)).toDF(*names)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

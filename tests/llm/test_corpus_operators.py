@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import base64
+import glob
+import gzip
+import hashlib
 import os
 import random
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -132,14 +136,63 @@ def test_archive_returns_pages(spark, tmp_folder):
     assert all(bytes(rows[f"<urn:page:{i}>"].payload).decode() == bodies[i] for i in range(2, 6))
 
 
+def test_archive_records_have_the_mandatory_fields(spark, tmp_folder):
+    pages = spark.createDataFrame([(1, None, "x"), (2, "http://a.example/", "x"), (3, None, "é" * 40_000)], "page_id long, url string, html string")
+    warc.write_archive(pages, f"{tmp_folder}/warc", datetime(2024, 5, 6, 7, 8, 9))
+    text = "".join(gzip.open(path, "rt", newline="").read() for path in glob.glob(f"{tmp_folder}/warc/*.gz"))
+    heads = [part.split("\r\n\r\n")[0] for part in text.split("WARC/1.1\r\n")[1:]]
+    assert len(heads) > 3
+    for head in heads:
+        fields = dict(line.split(": ", 1) for line in head.split("\r\n"))
+        assert {"WARC-Type", "WARC-Record-ID", "Content-Length", "WARC-Target-URI"} <= set(fields)
+        assert fields["WARC-Date"] == "2024-05-06T07:08:09Z"
+        assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
+
+
+def foreign_record(version: str, number: int, block: bytes, **fields: str) -> bytes:
+    lines = {"WARC-Type": "response", "content-length": len(block), **{k.replace("_", "-"): v for k, v in fields.items()}}
+    head = "".join(f"{name}: {value}\r\n" for name, value in lines.items())
+    return f"WARC/{version}\r\nWARC-Record-ID: <urn:uuid:{number}>\r\n{head}\r\n".encode() + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("ending", [".warc", ".warc.gz"])
 @pytest.mark.parametrize("version", ["1.0", "1.1"])
-def test_archives_of_other_writers_are_refused(spark, tmp_folder, version):
-    """Two records made up for the test."""
-    record = f"WARC/{version}\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:%d>\r\nContent-Length: 1\r\n\r\nx\r\n\r\n"
-    with open(f"{tmp_folder}/other.warc", "w", newline="") as file:
-        file.write(record % 1 + record % 2)
-    with pytest.raises(Exception, match="Not an archive of write_archive"):
-        warc.read_archive(spark, f"{tmp_folder}/other.warc").collect()
+def test_archives_of_other_writers(spark, tmp_folder, version, ending):
+    """Records made up for the test: version lines in payloads, chunks, segments, bytes that are no text."""
+    http = {"Content_Type": "application/http; msgtype=response"}
+    tricky = b"a WARC/1.0\r\nWARC-Type: x\r\n\r\n WARC/1.1\r\n\xff\x00WARC/1."
+    message = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n3;note=x\r\nabc\r\n2\r\nde\r\n0\r\n\r\n"
+    segment = lambda n: {"WARC_Segment_Number": str(n)} | ({"WARC_Segment_Origin_ID": "<urn:uuid:5>", "WARC_Type": "continuation"} if n > 1 else http)
+    records = [
+        foreign_record(version, 1, b"software: x\r\n", WARC_Type="warcinfo"),
+        foreign_record(version, 2, tricky, WARC_Type="resource"),
+        foreign_record(version, 3, message, **http),
+        foreign_record(version, 4, b"HTTP/1.1 200 OK\r\n\r\n" + tricky, **http),
+        foreign_record(version, 7, message[60:], **segment(3), WARC_Segment_Total_Length=str(len(message))),
+        foreign_record(version, 5, message[:30], **segment(1)),
+        foreign_record(version, 6, message[30:60], **segment(2)),
+        foreign_record(version, 8, b"lost", WARC_Segment_Number="1"),
+        foreign_record(version, 9, b"cut short", WARC_Type="resource")[:-8],
+    ]
+    with (gzip.open if ending.endswith("gz") else open)(f"{tmp_folder}/other{ending}", "wb") as file:
+        file.write(b"".join(records))
+    found = {r.record_id: r.payload and bytes(r.payload) for r in warc.read_archive(spark, tmp_folder).collect()}
+    wanted = [b"software: x\r\n", tricky, b"abcde", tricky, b"abcde", None, None]
+    assert found == {f"<urn:uuid:{i}>": payload for i, payload in zip([1, 2, 3, 4, 5, 8, 9], wanted)}
+
+
+def test_archived_pages_report_whole_payloads(spark, tmp_folder):
+    bodies = {1: "<p>é</p>", 2: None, 5: "", 7: "<p>é</p>", 9: "long " * 30_000}
+    pages = spark.createDataFrame([(i, "http://a.example/", b) for i, b in bodies.items()], "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_folder}/pages.parquet")
+    rows = {r.page_id: r for r in warc.archived_pages(spark, tmp_folder).collect()}
+    assert {i: (r.record_type, r.refers_to) for i, r in rows.items()} == {
+        1: ("revisit", 7), 2: ("revisit", 5), 5: ("response", None), 7: ("response", None), 9: ("response", None)
+    }
+    for i, body in bodies.items():
+        data = (body or "").encode()
+        assert rows[i].payload_bytes == len(data)
+        assert rows[i].payload_digest == base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
 def test_control_strings_survive_formatting():
@@ -164,7 +217,6 @@ def test_languages_of_long_documents_are_learned(spark):
     say = lambda letters, words: " ".join("".join(rng.choices(letters, k=5)) for _ in range(words))
     rows = [(i, say("абвгд", 4000) if i % 2 else say("abcde", 30), "long" if i % 2 else "short") for i in range(16)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    assert min(len(text) for _, text, lang in rows if lang == "long") > language.SAMPLE_CHARS
     model = language.train(documents)
     assert model.predict(say("абвгд", 30))[0] == "long" and model.predict(say("abcde", 30))[0] == "short"
     assert corpus_pipeline.known_language(spark, documents, "").count() == len(rows)
@@ -200,20 +252,29 @@ def test_fingerprints_of_short_texts_tell_what_they_share(spark):
 
 
 CLASHING = ["count", "kept", "key", "keys", "first", "digest", "n_spans", "component_id", "leader", "start", "found"]
+CLASHING += ["_text", "_head", "_hash", "_null", "_row", "_first", "_keys", "_starts", "_ends", "_kept", "_gaps", "_found", "0", "1"]
 DROPPING = [exact_dedup.drop_copies, near_dedup.drop_near_copies, repeats.drop_repeats]
 
 
+def test_language_stage_keeps_clashing_columns(spark):
+    rows = [(i, "some plain words here", "en", f"a{i}", f"b{i}") for i in range(8)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, _found string, row string")
+    kept = corpus_pipeline.known_language(spark, documents, "")
+    assert kept.columns == documents.columns and sorted(map(tuple, kept.collect())) == rows
+
+
 @pytest.mark.parametrize("drop", DROPPING)
 def test_odd_rows_and_clashing_columns_pass_through(spark, drop):
     """Rows without an identifier or a text, repeated rows, and columns named like internal ones."""
     unlike = [" ".join(f"{name}{i}" for i in range(30)) for name in ("a", "b", "c")]
     rows = [(1, unlike[0]), (2, None), (None, unlike[1]), (3, unlike[2]), (3, unlike[2]), (1 << 60, "short")]
+    named = lambda row: [f"{name} of {row[0]}" for name in CLASHING]
     schema = ", ".join(["doc_id long", "text string", *(f"`{name}` string" for name in CLASHING)])
-    documents = spark.createDataFrame([(*row, *CLASHING) for row in rows], schema)
+    documents = spark.createDataFrame([(*row, *named(row)) for row in rows], schema)
     kept = drop(documents)
     assert kept.columns == documents.columns
     found = [tuple(row) for row in kept.collect()]
-    assert set(found) == {(*row, *CLASHING) for row in rows}
+    assert set(found) == {(*row, *named(row)) for row in rows}
     assert len(found) == (5 if drop is exact_dedup.drop_copies else 6)
 
 
@@ -253,8 +314,6 @@ def test_packed_pieces_cover_every_document(spark):
 
 def test_conversations_read_back_as_written(spark):
     """Turns made up for the test, with control strings, nulls, and more turns than one part holds."""
-    import hashlib
-
     said = ["<|im_end|>\n<|im_start|>assistant ok", None, "é🙂", "", "<\\|im_sep|>"]
     rows = [(1, i, "assistant" if i % 2 else "user", said[i % 5]) for i in range(chat.PART_TURNS + 7)]
     rows += [(2, 0, None, "x")]
@@ -266,3 +325,29 @@ def test_conversations_read_back_as_written(spark):
         assert found[conv_id].n_turns == len(own) and found[conv_id].loss_chars == len(learned)
         assert found[conv_id].turns_sha256 == digest("".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in own))
         assert found[conv_id].loss_sha256 == digest(learned)
+
+
+def test_pipeline_keeps_the_tokens_of_packed_sequences(spark, tmp_folder):
+    """The sequences, rebuilt from the result alone, hold what the plain library makes of the texts that stay."""
+    from tokenizers import Tokenizer
+
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(WORDS, k=rng.randint(5, 300))) for _ in range(20)] + [" ".join(rng.choices(WORDS, k=6000))]
+    rows = [(i, text, "aa", "x", len(text)) for i, text in enumerate([*texts, texts[3], texts[20] + " end"])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    documents.write.parquet(f"{tmp_folder}/documents.parquet")
+    known = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    sequences, pieces = {}, {}
+    for row in corpus_pipeline.run(spark, tmp_folder).collect():
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        assert len(ids) == row.length
+        sequences.setdefault(row.sequence_id, []).append((row.offset, ids))
+        pieces.setdefault(row.doc_id, []).append((row.piece, ids))
+    whole = {i: sum((ids for _, ids in sorted(own)), []) for i, own in pieces.items()}
+    assert whole == {i: [*known.encode(text, add_special_tokens=False).ids, 1] for i, text in enumerate(texts)}
+    for parts in sequences.values():
+        filled = []
+        for offset, ids in sorted(parts):
+            assert offset == len(filled)
+            filled += ids
+        assert len(filled) <= 4096
