@@ -90,7 +90,7 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), group_pieces: int =
         return group.drop(columns="_group")
 
     return (
-        pieces.withColumn("_group", F.pmod(F.xxhash64(*(c for c in pieces.columns if c != "ids")), F.lit(groups)))
+        pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
         .groupBy("_group").applyInPandas(packed, schema)
     )
 
@@ -108,7 +108,12 @@ def pack_documents(
     end = F.lit(bytearray(END_OF_DOCUMENT.to_bytes(4, "little")))
     encoded = documents.select("doc_id", tokens.alias("ids")).select("doc_id", F.concat("ids", end).alias("ids"))
     checkpoint_root(spark)
-    return pack(cut(encoded, "ids", capacity.tokens, keep_ids).checkpoint(), capacity)
+    pieces = cut(encoded, "ids", capacity.tokens, keep_ids)
+    if not keep_ids:
+        return pack(pieces.checkpoint(), capacity)
+    pieces = pieces.withColumn("row", F.monotonically_increasing_id()).checkpoint()  # which fixes the numbers
+    places = pack(pieces.select("row", "length", "ids_crc32"), capacity)  # without the ids, groups stay small
+    return pieces.join(places.select("row", "sequence_id", "offset"), "row").drop("row")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
