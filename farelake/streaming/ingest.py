@@ -25,6 +25,10 @@ from farelake.plans import cleanse_job, pointers
 from farelake.sources import payloads
 from farelake.sources.tables import ensure_table, table_schema
 
+# Stored size of a micro-batch's files. Every micro-batch costs the same few hundred tasks, so
+# their number must follow the amount of data, not the number of files it came in.
+BATCH_BYTES = 512 * 1024 * 1024
+
 
 def file_stream(
     spark: SparkSession, source: str, table: str, max_files: int | None = None,
@@ -33,10 +37,13 @@ def file_stream(
     """A stream of the Parquet files of ``source`` read with the schema of ``table``.
 
     ``file_glob`` names one table in the folder, stored as a single file or as a folder of parts.
+    A micro-batch takes ``max_files`` files; without it, files of ``BATCH_BYTES`` together.
     """
     reader = spark.readStream.schema(table_schema(table))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if file_glob:  # as a pattern, a path may match a file or a folder
         source = f"{source}/{file_glob[:-1]}[{file_glob[-1]}]"
     return reader.parquet(source)
@@ -279,7 +286,7 @@ def route_windows(rows: DataFrame) -> DataFrame:
 
 def route_price_windows(
     spark: SparkSession, source: str, out: str, checkpoint: str, file_glob: str | None = None,
-    max_files: int | None = 1, max_batches: int | None = None,
+    max_files: int | None = None, max_batches: int | None = None,
 ) -> None:
     """Hourly windows per destination.
 
@@ -314,7 +321,7 @@ def landing_delay_rows(responses: DataFrame) -> DataFrame:
 
 def late_landings(
     spark: SparkSession, source: str, out: str, checkpoint: str, file_glob: str | None = None,
-    max_files: int | None = 1, max_batches: int | None = None,
+    max_files: int | None = None, max_batches: int | None = None,
 ) -> None:
     """Running per-day landing counts; each micro-batch overwrites the complete result."""
     stream = file_stream(spark, source, "search_responses", max_files, file_glob)

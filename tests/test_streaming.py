@@ -97,3 +97,13 @@ def test_landed_json_stream_cleanses_each_file_once(spark, tmp_folder):
     want = {n: df.count() for n, df in cleanse.cleansed_tables(docs, dt.datetime(2025, 9, 1)).items()}
     want["quarantine"] = 0
     assert got == want
+
+
+def test_many_small_files_share_a_micro_batch(spark, sf0001, tmp_folder):
+    responses = read_table(spark, sf0001, "search_responses")
+    src = os.path.join(tmp_folder, "src")
+    _split_into_files(responses, src, 3, "landed_ts")
+    for name, job in (("late", ingest.late_landings), ("windows", ingest.route_price_windows)):
+        checkpoint = os.path.join(tmp_folder, f"{name}-ckpt")
+        job(spark, src, os.path.join(tmp_folder, name), checkpoint)
+        assert [f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()] == ["0"]
