@@ -143,7 +143,7 @@ def _ensure_outputs(spark: SparkSession, out: str) -> None:
 
 def ingest_payload_stream(
     spark: SparkSession, source: str, out: str, checkpoint: str, file_glob: str | None = None,
-    max_files: int | None = 1, max_batches: int | None = None,
+    max_files: int | None = None, max_batches: int | None = None,
 ) -> None:
     """Cleanse payload files as they arrive in ``source`` into ``out``."""
     stream = file_stream(spark, source, "raw_payloads", max_files, file_glob)
@@ -225,7 +225,7 @@ def alerts_batch(out: str, drop_pct: float) -> Callable[[DataFrame, int], None]:
 
 def fare_drop_alerts(
     spark: SparkSession, source: str, out: str, checkpoint: str, file_glob: str | None = None,
-    drop_pct: float = 10.0, max_files: int | None = 1, max_batches: int | None = None,
+    drop_pct: float = 10.0, max_files: int | None = None, max_batches: int | None = None,
 ) -> None:
     """Stream price points and append, per micro-batch, the alerts of the searches it touched.
 

@@ -107,3 +107,10 @@ def test_many_small_files_share_a_micro_batch(spark, sf0001, tmp_folder):
         checkpoint = os.path.join(tmp_folder, f"{name}-ckpt")
         job(spark, src, os.path.join(tmp_folder, name), checkpoint)
         assert [f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()] == ["0"]
+
+
+def test_small_files_of_prices_share_a_micro_batch(spark, sf0001, tmp_folder):
+    src, checkpoint = os.path.join(tmp_folder, "src"), os.path.join(tmp_folder, "ckpt")
+    _split_into_files(read_table(spark, sf0001, "price_history"), src, 3, "timestamp")
+    ingest.fare_drop_alerts(spark, src, os.path.join(tmp_folder, "out"), checkpoint)
+    assert [f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()] == ["0"]
