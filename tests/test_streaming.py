@@ -114,3 +114,10 @@ def test_small_files_of_prices_share_a_micro_batch(spark, sf0001, tmp_folder):
     _split_into_files(read_table(spark, sf0001, "price_history"), src, 3, "timestamp")
     ingest.fare_drop_alerts(spark, src, os.path.join(tmp_folder, "out"), checkpoint)
     assert [f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()] == ["0"]
+
+
+def test_small_payload_files_share_a_micro_batch(spark, sf0001, tmp_folder):
+    src, checkpoint = os.path.join(tmp_folder, "src"), os.path.join(tmp_folder, "ckpt")
+    _split_into_files(read_table(spark, sf0001, "raw_payloads"), src, 3, "received_ts")
+    ingest.ingest_payload_stream(spark, src, os.path.join(tmp_folder, "out"), checkpoint)
+    assert [f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()] == ["0"]
