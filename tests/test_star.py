@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from farelake.operators import dimensions as dim
+from farelake.operators.keys import with_surrogate_key
 from farelake.plans import star
 
 T1 = dt.datetime(2025, 9, 1, 8, 30)
@@ -56,6 +57,26 @@ def test_name_dimensions_are_case_insensitive(spark):
     assert d2.select("airline_key").distinct().count() == 4
 
 
+def test_merged_dimensions_do_not_stage_the_batch_again(spark):
+    # Made-up itineraries and price observations.
+    batch = {
+        "itineraries": _itins(spark, [("s1", "t1", "CDG", "Paris", "NSI", "Nsimalen", "A")]),
+        "observations": spark.createDataFrame([("s1", T1)], "search_id string, snapshot_ts timestamp_ntz"),
+    }
+    dims = star.build_dimensions(spark, batch, T1, wanted=("dim_airport", "dim_search"))
+    for name, rows in (("dim_airport", 2), ("dim_search", 1)):
+        plan = dims[name]._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "Aggregate" not in plan, name
+        assert dims[name].count() == rows
+
+
+def test_keyed_rows_are_dense_and_read_by_column(spark):
+    keyed = with_surrogate_key(spark.range(0, 1000, 1, 7).selectExpr("id", "repeat('x', 100) AS wide"), "key", 5)
+    assert sorted(r["key"] for r in keyed.collect()) == list(range(6, 1006))
+    assert "wide" not in keyed.select("key")._jdf.queryExecution().executedPlan().toString()
+    assert with_surrogate_key(spark.range(0), "key").count() == 0
+
+
 def test_search_upsert_overwrites_created_time(spark):
     # Made-up search dimension and first sightings.
     prev = spark.createDataFrame(
